@@ -386,3 +386,56 @@ def transactions_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 __all__ = [n for n in dir() if not n.startswith("_") and n not in (
     "annotations", "DataFrame", "SparkSession", "F", "cal", "cleaning", "customers",
     "orders", "periods", "reports", "core", "mart", "read_purchase_lines")]
+
+
+# --- markets and dashboard views --------------------------------------------
+
+def _markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .sources.tables import read_market_list
+    return read_market_list(spark, data_dir)
+
+
+def country_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw country spelling with its line count and the market it denotes."""
+    from .operators import markets
+    return markets.country_spelling_map(_raw(spark, data_dir), _markets(spark, data_dir))
+
+
+def market_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned sales per listed market, pre-launch sales and sales while inactive."""
+    from .operators import markets
+    return markets.market_coverage_check(_core_lines(spark, data_dir), _markets(spark, data_dir))
+
+
+def market_launch_ramp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, buyers and revenue per market by months since launch."""
+    from .operators import markets
+    return markets.market_launch_ramp(_core_lines(spark, data_dir), _markets(spark, data_dir))
+
+
+def region_country_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly KPIs at country, region and overall level in one table."""
+    from .operators import markets
+    return markets.region_country_rollup(_core_lines(spark, data_dir), _markets(spark, data_dir))
+
+
+def region_yoy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """YTD-aligned YoY growth per region of the market list."""
+    from .operators import markets
+    return markets.region_yoy_summary(_core_lines(spark, data_dir), _markets(spark, data_dir))
+
+
+def dashboard_view_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Problems of each saved dashboard view: empty lists, reversed dates, unknown names."""
+    from .operators import markets
+    from .sources.tables import read_dashboard_views
+    return markets.dashboard_view_check(read_dashboard_views(spark, data_dir),
+                                        _markets(spark, data_dir))
+
+
+def filtered_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline KPIs of every saved dashboard view under its own filters."""
+    from .operators import markets
+    from .sources.tables import read_dashboard_views
+    return markets.filtered_kpis(_core_lines(spark, data_dir),
+                                 read_dashboard_views(spark, data_dir))

@@ -439,3 +439,59 @@ def filtered_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     from .sources.tables import read_dashboard_views
     return markets.filtered_kpis(_core_lines(spark, data_dir),
                                  read_dashboard_views(spark, data_dir))
+
+
+# --- landing quality ---------------------------------------------------------
+
+def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines that landed more than once, with copies, files and landing times."""
+    from .operators import quality
+    return quality.duplicate_line_report(_raw(spark, data_dir))
+
+
+def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs, empty and padded text, distinct values and longest value per raw column."""
+    from .operators import quality
+    return quality.raw_column_profile(_raw(spark, data_dir))
+
+
+def ingest_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: rows, bad dates, bad amounts, missing ids and repeats."""
+    from .operators import quality
+    return quality.ingest_file_audit(_raw(spark, data_dir))
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid lines per country and month that landed 30 or more days late."""
+    from .operators import quality
+    return quality.late_arrival_profile(_raw(spark, data_dir))
+
+
+def late_restatement_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per country-month at month close versus final."""
+    from .operators import quality
+    return quality.late_restatement_by_month(_raw(spark, data_dir))
+
+
+def validate_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw line with its verdict under the core rules."""
+    from .operators import quality
+    return quality.validate_raw_lines(_raw(spark, data_dir))
+
+
+# Landing time of the report that core_lines_as_landed reproduces by default.
+DEFAULT_LANDED_BEFORE = "2025-01-01 00:00:00"
+
+
+def core_lines_as_landed(spark: SparkSession, data_dir: str,
+                         landed_before: str = DEFAULT_LANDED_BEFORE) -> DataFrame:
+    """The core lines exactly as they stood before a past landing time."""
+    raw = _raw(spark, data_dir).where(
+        F.col("ingested_at") < F.lit(landed_before).cast("timestamp_ntz"))
+    return core.clean_lines(raw)
+
+
+def qc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows in and out of each core cleaning stage."""
+    from .operators import quality
+    return quality.qc_stage_counts(_raw(spark, data_dir))

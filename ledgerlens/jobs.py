@@ -495,3 +495,18 @@ def qc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in and out of each core cleaning stage."""
     from .operators import quality
     return quality.qc_stage_counts(_raw(spark, data_dir))
+
+
+# --- replays -----------------------------------------------------------------
+
+def yoy_as_of_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """YoY comparison and market segments as they stood at each month end since 2024-01."""
+    from .operators import replay
+    return replay.yoy_as_of_backfill(_core_lines(spark, data_dir))
+
+
+def lifecycle_transitions_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers moving between lifecycle stages from month end to month end."""
+    from .operators import replay
+    o = _mart_orders(spark, data_dir)
+    return replay.lifecycle_transitions_monthly(o, periods.as_of_date(o))

@@ -510,3 +510,69 @@ def lifecycle_transitions_monthly(spark: SparkSession, data_dir: str) -> DataFra
     from .operators import replay
     o = _mart_orders(spark, data_dir)
     return replay.lifecycle_transitions_monthly(o, periods.as_of_date(o))
+
+
+# --- stored tables and exports -------------------------------------------------
+
+MONTHLY_EXPORT_SCHEMA = (
+    "country string, year int, year_month string, orders bigint, users bigint, revenue double, "
+    "AOV double, revenue_per_user double, returning_order_share double, "
+    "low_value_order_share double")
+
+
+def _export_summaries(monthly: DataFrame, yoy: DataFrame, export_dir: str) -> str:
+    from .sources.sinks import export_csv
+    monthly_path = f"{export_dir}/summary_country_month"
+    export_csv(monthly, monthly_path, ["country", "year_month"])
+    export_csv(yoy, f"{export_dir}/summary_country_yoy", ["country", "year"])
+    return monthly_path
+
+
+def export_summary_csv(spark: SparkSession, data_dir: str,
+                       export_dir: str | None = None) -> DataFrame:
+    """Write the monthly and YoY summaries as ordered header CSVs; return the monthly file."""
+    from pyspark.sql.types import _parse_datatype_string
+
+    from .sources.sinks import default_table_dir, new_run_id, read_export
+    raw = _raw(spark, data_dir)
+    enriched = core.transactions_enriched(raw)
+    monthly = reports.summary_country_month(enriched)
+    yoy = periods.summary_yoy(core.clean_lines(raw))
+    target = export_dir or f"{default_table_dir(spark)}/exports/run={new_run_id()}"
+    path = _export_summaries(monthly, yoy, target)
+    return read_export(spark, path, _parse_datatype_string(MONTHLY_EXPORT_SCHEMA))
+
+
+REBUILT_TABLES = ("core_transactions_enriched", "transactions_mart", "summary_country_month",
+                  "summary_country_yoy", "qc_summary")
+
+
+def rebuild_all_tables(spark: SparkSession, data_dir: str,
+                       table_dir: str | None = None) -> DataFrame:
+    """Rebuild every result table from the raw lines in dependency order.
+
+    Core is stored first and both summaries read the stored core table.  Each
+    table is written as a new version and switched in one catalog update, so
+    a rerun after a stop ends with the same tables.  The two summary CSV
+    exports are written next to the tables.  Returns each table's row count.
+    """
+    from .operators import quality
+    from .sources.sinks import default_table_dir, materialize_table, new_run_id
+    run_id = new_run_id()
+    base = table_dir or default_table_dir(spark)
+    raw = _raw(spark, data_dir)
+    stored_core = materialize_table(core.transactions_enriched(raw),
+                                    "core_transactions_enriched", base, run_id)
+    monthly = materialize_table(reports.summary_country_month(stored_core),
+                                "summary_country_month", base, run_id)
+    yoy = materialize_table(periods.summary_yoy(stored_core.select(*CORE_LINE_COLUMNS)),
+                            "summary_country_yoy", base, run_id)
+    materialize_table(mart.build_mart(raw), "transactions_mart", base, run_id)
+    materialize_table(quality.qc_stage_counts(raw), "qc_summary", base, run_id)
+    _export_summaries(monthly, yoy, f"{base}/exports/run={run_id}")
+    counts = [spark.table(t).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(t).alias("table_name"), "row_count") for t in REBUILT_TABLES]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out

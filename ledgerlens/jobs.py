@@ -576,3 +576,43 @@ def rebuild_all_tables(spark: SparkSession, data_dir: str,
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# --- streams -------------------------------------------------------------------
+
+def _stream_state(spark: SparkSession, name: str) -> str:
+    from .session import scratch_dir
+    return scratch_dir(spark, f"streams/{name}")
+
+
+def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .streaming.landing_streams import read_lines_stream
+    return read_lines_stream(spark, data_dir, "purchase_lines.parquet")
+
+
+def stream_dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw line passed on once, at its first landing, from the line stream."""
+    from .streaming import landing_streams
+    return landing_streams.first_sightings(_line_stream(spark, data_dir),
+                                           _stream_state(spark, "dedup"))
+
+
+def stream_first_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's first valid purchase, detected from the line stream."""
+    from .streaming import landing_streams
+    return landing_streams.first_purchases(_line_stream(spark, data_dir),
+                                           _stream_state(spark, "first-purchases"))
+
+
+def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer recency, orders, lines and revenue maintained from the line stream."""
+    from .streaming import landing_streams
+    return landing_streams.user_activity(_line_stream(spark, data_dir),
+                                         _stream_state(spark, "user-activity"))
+
+
+def stream_country_month_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly country KPIs of on-time lines kept current from the line stream."""
+    from .streaming import landing_streams
+    return landing_streams.country_month_kpis(_line_stream(spark, data_dir),
+                                              _stream_state(spark, "country-month"))

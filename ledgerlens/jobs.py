@@ -616,3 +616,26 @@ def stream_country_month_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     from .streaming import landing_streams
     return landing_streams.country_month_kpis(_line_stream(spark, data_dir),
                                               _stream_state(spark, "country-month"))
+
+
+# --- learned views -------------------------------------------------------------
+
+def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's risk of buying nothing in the data's last 90 days."""
+    from .operators import models
+    o = _mart_orders(spark, data_dir)
+    return models.churn_propensity(o, periods.as_of_date(o))
+
+
+def rfm_customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers clustered on recency, frequency and monetary value."""
+    from .operators import models
+    o = _mart_orders(spark, data_dir)
+    return models.rfm_clusters(o, periods.as_of_date(o))
+
+
+def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next months' revenue and orders per country from the monthly summary trend."""
+    from .operators import models
+    return models.monthly_revenue_forecast(
+        reports.summary_country_month(core.transactions_enriched(_raw(spark, data_dir))))

@@ -57,16 +57,20 @@ def parse_date_text(text: Column) -> Column:
     Trailing spaces are ignored; a leading space, slashes, unpadded parts,
     impossible days and words give NULL.  A numeric zone offset moves the
     date to the UTC day of that instant.
+
+    One regular-expression test validates the layout; the parts are then
+    read at fixed positions, which is much cheaper than extracting groups.
     """
     t = F.rtrim(text)
-    day = F.try_to_date(F.regexp_extract(t, DATE_TEXT, 1), "yyyy-MM-dd")
-    sign = F.regexp_extract(t, DATE_TEXT, 4)
-    minute_of_day = (F.regexp_extract(t, DATE_TEXT, 2).cast("int") * 60
-                     + F.regexp_extract(t, DATE_TEXT, 3).cast("int"))
-    offset_minutes = (F.regexp_extract(t, DATE_TEXT, 5).cast("int") * 60
-                      + F.regexp_extract(t, DATE_TEXT, 6).cast("int"))
+    n = F.length(t)
+    day = F.substring(t, 1, 10).try_cast("date")
+    # With a time present (length > 16), a sign five characters from the end
+    # can only start a +HH:MM / -HH:MM offset.
+    sign = F.when(n > 16, F.substring(t, -6, 1))
+    minute_of_day = F.substring(t, 12, 2).cast("int") * 60 + F.substring(t, 15, 2).cast("int")
+    offset_minutes = F.substring(t, -5, 2).cast("int") * 60 + F.substring(t, -2, 2).cast("int")
     utc_minute = F.when(sign == "+", minute_of_day - offset_minutes).otherwise(
         minute_of_day + offset_minutes)
     day_shift = F.floor(utc_minute / F.lit(1440)).cast("int")
-    return F.when(t.rlike(DATE_TEXT),
-                  F.when(sign == "", day).otherwise(F.date_add(day, day_shift)))
+    shifted = F.when(sign.isin("+", "-"), F.date_add(day, day_shift)).otherwise(day)
+    return F.when(t.rlike(DATE_TEXT), shifted)

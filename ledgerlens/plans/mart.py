@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import calendar as cal
 from ..operators import cleaning, customers, history, orders, periods, quartiles
 from ..operators.positions import number_rows
+from ..session import stage
 
 LINE_ORDER = ("transaction_date", "transaction_id", "user_id", "amount", "country",
               "payment_method")
@@ -55,7 +56,7 @@ def amount_quartiles(raw: DataFrame) -> DataFrame:
 
 def clean_lines(raw: DataFrame) -> DataFrame:
     """Valid lines at or below the upper fence computed over all of them."""
-    valid = valid_lines(raw)
+    valid = stage(valid_lines(raw))
     return quartiles.iqr_filter_upper(valid, quartiles.quartiles_linear(valid))
 
 
@@ -91,7 +92,7 @@ def assign_line_id(lines: DataFrame) -> DataFrame:
 def build_mart(raw: DataFrame) -> DataFrame:
     """The 49-column mart: one row per mart line, keyed by line_id."""
     lines = clean_lines(raw)
-    order_rows = mart_orders(lines)
+    order_rows = stage(mart_orders(lines))
     as_of = periods.as_of_date(order_rows)
     features = order_history_features(order_rows)
     users = customers.user_lifetime_metrics(order_rows, as_of)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -62,3 +62,16 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for intermediate tables, under the checkpoint directory."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the reliable checkpoint directory.
+
+    Used for intermediate tables read by several branches of one plan (valid
+    lines feed both the quartiles and the fence filter; orders feed history,
+    customers, ranks and the as-of date).  Reading the staged copy replaces
+    re-scanning, re-parsing and re-shuffling the raw lines per branch, and it
+    cuts the lineage, so a lost executor only recomputes from the stage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

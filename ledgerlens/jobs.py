@@ -639,3 +639,26 @@ def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from .operators import models
     return models.monthly_revenue_forecast(
         reports.summary_country_month(core.transactions_enriched(_raw(spark, data_dir))))
+
+
+# --- incremental maintenance -------------------------------------------------------
+
+# Landing period per commit of the registered incremental jobs.  A daily
+# commit is supported; each monthly commit still applies its days in order.
+INCREMENTAL_PERIOD = "month"
+
+
+def upsert_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order table kept current by merging newly landed lines by order id."""
+    from .plans import incremental
+    return incremental.upsert_order_totals(_raw(spark, data_dir),
+                                           _stream_state(spark, "order-upserts"),
+                                           INCREMENTAL_PERIOD)
+
+
+def incremental_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly country summary kept current by rewriting only restated rows."""
+    from .plans import incremental
+    return incremental.refresh_monthly_summary(_raw(spark, data_dir),
+                                               _stream_state(spark, "summary-refresh"),
+                                               INCREMENTAL_PERIOD)

@@ -29,8 +29,11 @@ PLACEHOLDER_DATE = "1970-01-01"
 MART_DATE_FLOOR = "2020-01-01"
 
 
-def standardize_numeric_ids(raw: DataFrame) -> DataFrame:
-    """Core typing: integer ids, trimmed text, decimal amount, date as trimmed text."""
+def standardize_numeric_ids(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Core typing: integer ids, trimmed text, decimal amount, date as trimmed text.
+
+    ``keep`` names raw columns (such as ``ingested_at``) carried along unchanged.
+    """
     return raw.select(
         parse_int64(F.col("transaction_id")).alias("transaction_id"),
         parse_int64(F.col("user_id")).alias("user_id"),
@@ -38,10 +41,11 @@ def standardize_numeric_ids(raw: DataFrame) -> DataFrame:
         F.trim("transaction_date").alias("transaction_date_raw"),
         parse_amount(F.col("amount")).alias("amount"),
         F.trim("payment_method").alias("payment_method"),
+        *keep,
     )
 
 
-def standardize_text_ids(raw: DataFrame) -> DataFrame:
+def standardize_text_ids(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Mart typing: text kept as given, date parsed untrimmed, decimal amount."""
     return raw.select(
         F.col("transaction_id").cast("string").alias("transaction_id"),
@@ -50,6 +54,7 @@ def standardize_text_ids(raw: DataFrame) -> DataFrame:
         parse_date_text(F.col("transaction_date")).alias("transaction_date"),
         parse_amount(F.col("amount")).alias("amount"),
         F.col("payment_method").cast("string").alias("payment_method"),
+        *keep,
     )
 
 

@@ -113,18 +113,33 @@ def payment_method_mix(lines: DataFrame) -> DataFrame:
                       ratio(F.col("_rev"), total).alias("revenue_share"))
 
 
-def top_users_by_revenue(lines: DataFrame, k: int = 10) -> DataFrame:
+# Hash buckets per country for the first pass of top_users_by_revenue.
+TOP_K_BUCKETS = 64
+
+
+def top_users_by_revenue(lines: DataFrame, k: int = 10,
+                         buckets: int = TOP_K_BUCKETS) -> DataFrame:
     """The k customers with the highest revenue per country (ties: smaller user_id).
 
-    Revenue is first aggregated per (country, user); the ranking window then
-    sorts one row per customer of a country, never raw lines.
+    Revenue is first aggregated per (country, user).  The ranking then runs
+    in two passes so that a country with very many customers never sorts in
+    one task: the top k inside each (country, hash bucket of user), then the
+    top k among those at most ``buckets * k`` candidates per country.  The
+    overall top k of a country is always among its buckets' top k, so the
+    result is exact.
     """
     per_user = (lines.where(F.col("user_id").isNotNull() & F.col("country").isNotNull())
                 .groupBy("country", "user_id")
                 .agg(F.sum("amount").alias("_rev"),
                      F.count_distinct("transaction_id").alias("orders")))
-    w = Window.partitionBy("country").orderBy(F.col("_rev").desc(), F.col("user_id").asc())
-    ranked = per_user.withColumn("rank", F.row_number().over(w).cast("int"))
+    order = [F.col("_rev").desc(), F.col("user_id").asc()]
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets))
+    in_bucket = Window.partitionBy("country", "_bucket").orderBy(*order)
+    candidates = (per_user.withColumn("_bucket", bucket)
+                  .withColumn("_r", F.row_number().over(in_bucket))
+                  .where(F.col("_r") <= k))
+    in_country = Window.partitionBy("country").orderBy(*order)
+    ranked = candidates.withColumn("rank", F.row_number().over(in_country).cast("int"))
     return ranked.where(F.col("rank") <= k).select(
         "country", "rank", "user_id", F.col("_rev").cast("double").alias("revenue"), "orders")
 

@@ -22,7 +22,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, stage
 
 # Sub-buckets per doubling of |value| in order_statistics; a decimal(18,2)
 # spans at most ~54 doublings, so there are at most ~1,750 buckets.
@@ -72,9 +72,11 @@ def order_statistics(df: DataFrame, value_col: str,
     the k-th smallest value counting repeats.  A rank outside 1..n gives NULL.
     NULL values are ignored.
     """
-    counts = (df.where(F.col(value_col).isNotNull())
-              .groupBy(value_col).agg(F.count(F.lit(1)).alias("_cnt"))
-              .withColumn("_bucket", _magnitude_bucket(F.col(value_col))))
+    # (value, count) is read three times below; it is small (one row per
+    # distinct value), so it is staged once instead of re-aggregated.
+    counts = stage(df.where(F.col(value_col).isNotNull())
+                   .groupBy(value_col).agg(F.count(F.lit(1)).alias("_cnt"))
+                   .withColumn("_bucket", _magnitude_bucket(F.col(value_col))))
     buckets = counts.groupBy("_bucket").agg(F.sum("_cnt").alias("_bucket_rows"))
     by_bucket = Window.orderBy("_bucket")
     bucket_offsets = buckets.select(

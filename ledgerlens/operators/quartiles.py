@@ -82,17 +82,31 @@ def iqr_flag_outliers(lines: DataFrame, quartiles: DataFrame) -> DataFrame:
     return flagged.withColumn("outlier_flag", F.when(outside, 1).otherwise(0))
 
 
+def fence_values(quartiles: DataFrame, *names: str) -> list:
+    """The fence values of a one-row quartile table, as Python scalars.
+
+    The quartile table is a single aggregate row, so fetching it is the same
+    bounded step as an uncorrelated scalar subquery; the fences then enter
+    every downstream plan as literals, which Spark pushes into scans.
+    """
+    row = quartiles.select(*names).first()
+    return [row[n] for n in names]
+
+
 def iqr_filter_two_sided(lines: DataFrame, quartiles: DataFrame) -> DataFrame:
     """Keep amounts within [lower_bound, upper_bound], bounds included."""
-    q = quartiles.select("lower_bound", "upper_bound")
-    return (lines.crossJoin(F.broadcast(q))
-            .where(F.col("amount").between(F.col("lower_bound"), F.col("upper_bound")))
-            .select(*lines.columns))
+    low, high = fence_values(quartiles, "lower_bound", "upper_bound")
+    return lines.where(F.col("amount").between(_fence(low), _fence(high)))
 
 
 def iqr_filter_upper(lines: DataFrame, quartiles: DataFrame) -> DataFrame:
     """Keep amounts at most ``upper_bound``; there is no lower fence."""
-    q = quartiles.select("upper_bound")
-    return (lines.crossJoin(F.broadcast(q))
-            .where(F.col("amount") <= F.col("upper_bound"))
-            .select(*lines.columns))
+    (high,) = fence_values(quartiles, "upper_bound")
+    return lines.where(F.col("amount") <= _fence(high))
+
+
+def _fence(value) -> Column:
+    """A fence literal; with no valid lines the fence is NULL and keeps nothing."""
+    if value is None:
+        return F.lit(None).cast("decimal(22,5)")
+    return _dec(value)

@@ -130,7 +130,7 @@ def as_of_date(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("max_date").alias("core_max_date"), F.col("cutoff_mmdd").alias("core_cutoff_mmdd"))
     m = periods.as_of_date(mart.mart_orders(mart.clean_lines(raw))).select(
         F.col("max_date").alias("mart_max_date"), F.col("cutoff_mmdd").alias("mart_cutoff_mmdd"))
-    return c.crossJoin(m)
+    return c.select("*", *[m.select(name).scalar().alias(name) for name in m.columns])
 
 
 def ytd_totals(spark: SparkSession, data_dir: str) -> DataFrame:

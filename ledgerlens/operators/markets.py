@@ -115,7 +115,7 @@ def dashboard_view_check(views: DataFrame, markets: DataFrame) -> DataFrame:
     names = markets.agg(
         F.collect_set("country").alias("_all"),
         F.collect_set(F.when(~F.col("is_active"), F.col("country"))).alias("_inactive"))
-    j = views.crossJoin(F.broadcast(names))
+    j = views.withColumns({c: names.select(c).scalar() for c in ("_all", "_inactive")})
     countries, pms = F.col("countries"), F.col("payment_methods")
 
     def nulls(arr: Column) -> Column:

@@ -34,7 +34,7 @@ def ytd_line_flags(lines: DataFrame, as_of: DataFrame) -> DataFrame:
     aligned = (F.month(d) * 100 + F.dayofmonth(d)) <= (F.month(a) * 100 + F.dayofmonth(a))
     current = aligned & (F.year(d) == F.year(a))
     prior = aligned & (F.year(d) == F.year(a) - 1)
-    return (lines.crossJoin(F.broadcast(as_of.select(F.col("max_date").alias("_as_of"))))
+    return (lines.withColumn("_as_of", as_of.select("max_date").scalar())
             .withColumn("ytd_aligned_flag", F.when(aligned, 1).otherwise(0))
             .withColumn("comparison_year_group",
                         F.when(current, "Current YTD").when(prior, "Prior YTD").otherwise("Other"))
@@ -45,8 +45,7 @@ def ytd_line_flags(lines: DataFrame, as_of: DataFrame) -> DataFrame:
 
 def ytd_filter(lines: DataFrame, as_of: DataFrame) -> DataFrame:
     """Lines whose 'MM-DD' is at most the as-of cutoff, in every year."""
-    cut = as_of.select(F.col("cutoff_mmdd").alias("_cutoff"))
-    return (lines.crossJoin(F.broadcast(cut))
+    return (lines.withColumn("_cutoff", as_of.select("cutoff_mmdd").scalar())
             .where(cal.month_day(F.col("transaction_date")) <= F.col("_cutoff"))
             .drop("_cutoff"))
 

@@ -90,8 +90,9 @@ def order_statistics(df: DataFrame, value_col: str,
     total = counts.agg(F.coalesce(F.sum("_cnt"), F.lit(0)).cast("long").alias("n"))
     ranks = positions(F.col("n"))
     ranked = total.select("n", *[r.cast("long").alias(f"_k_{name}") for name, r in ranks.items()])
-    picks = cumulative.crossJoin(F.broadcast(ranked)).agg(*[
+    picks = cumulative.withColumns(
+        {f"_k_{name}": ranked.select(f"_k_{name}").scalar() for name in ranks}).agg(*[
         F.min(F.when((F.col("_cum") >= F.col(f"_k_{name}")) & (F.col(f"_k_{name}") >= 1),
                      F.col(value_col))).alias(name)
         for name in ranks])
-    return total.crossJoin(picks)
+    return total.select("n", *[picks.select(name).scalar().alias(name) for name in ranks])

@@ -76,8 +76,8 @@ def quartiles_linear(lines: DataFrame, k: Decimal = IQR_K) -> DataFrame:
 
 def iqr_flag_outliers(lines: DataFrame, quartiles: DataFrame) -> DataFrame:
     """Append the fence columns and ``outlier_flag`` (1 strictly outside the fences)."""
-    q = quartiles.select("q1", "q3", "iqr", "lower_bound", "upper_bound")
-    flagged = lines.crossJoin(F.broadcast(q))
+    fences = ("q1", "q3", "iqr", "lower_bound", "upper_bound")
+    flagged = lines.withColumns({c: quartiles.select(c).scalar() for c in fences})
     outside = (F.col("amount") < F.col("lower_bound")) | (F.col("amount") > F.col("upper_bound"))
     return flagged.withColumn("outlier_flag", F.when(outside, 1).otherwise(0))
 

@@ -106,14 +106,14 @@ def lifecycle_transitions_monthly(orders: DataFrame, as_of: DataFrame) -> DataFr
     known = orders.where(F.col("user_id").isNotNull())
     monthly = (known.groupBy("user_id", F.last_day("transaction_date").alias("_m"))
                .agg(F.count(F.lit(1)).alias("_k"), F.max("transaction_date").alias("_last")))
-    bounds = (known.agg(F.last_day(F.min("transaction_date")).alias("_first_e"))
-              .crossJoin(as_of.select(F.last_day("max_date").alias("_final_e"))))
+    first_e = known.agg(F.last_day(F.min("transaction_date"))).scalar()
+    final_e = as_of.select(F.last_day("max_date")).scalar()
     w = Window.partitionBy("user_id").orderBy("_m")
     states = (monthly
               .withColumn("_k_cum", F.sum("_k").over(w.rowsBetween(Window.unboundedPreceding, 0)))
               .withColumn("_next", F.lead("_m").over(w))
               .withColumn("_is_first", F.row_number().over(w) == 1)
-              .crossJoin(F.broadcast(bounds)))
+              .withColumns({"_first_e": first_e, "_final_e": final_e}))
     until = F.coalesce(F.last_day(F.add_months(F.col("_next"), -1)), F.col("_final_e"))
     per_month = states.select(
         "user_id", "_k_cum", "_last", "_final_e", "_first_e", "_is_first", "_m",

@@ -115,12 +115,12 @@ def build_mart(raw: DataFrame) -> DataFrame:
         *[F.col(c).alias(c) for c in enriched_orders.columns
           if c not in ("transaction_id", "user_id", "country", "transaction_date",
                        "payment_method")])
-    global_aov = orders.global_avg_order_value(order_rows).select("global_avg_order_value")
+    global_aov = orders.global_avg_order_value(order_rows).select("global_avg_order_value").scalar()
     ranks = orders.country_revenue_rank(order_rows).where(F.col("country").isNotNull()).select(
         "country", "country_revenue_rank")
     dated = calendar_features(lines)
     joined = (dated.join(order_side, "transaction_id", "left")
               .join(ranks, "country", "left")
-              .crossJoin(F.broadcast(global_aov)))
+              .withColumn("global_avg_order_value", global_aov))
     flagged = periods.ytd_line_flags(joined, as_of)
     return assign_line_id(flagged).select(*MART_COLUMNS)

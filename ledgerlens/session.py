@@ -65,17 +65,15 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once as Parquet under the reliable checkpoint directory.
+    """Materialise ``df`` once in the reliable checkpoint directory.
 
     Used for intermediate tables read by several branches of one plan (valid
     lines feed both the quartiles and the fence filter; orders feed history,
     customers, ranks and the as-of date).  Reading the staged copy replaces
     re-scanning, re-parsing and re-shuffling the raw lines per branch, and it
     cuts the lineage, so a lost executor only recomputes from the stage.
-    Parquet keeps the staged copy columnar, so later reads prune columns and
-    push filters into the scan.
+    A checkpoint keeps Spark's binary rows, which measured faster to write and
+    read back than a Parquet copy of the same table.
     """
-    spark = df.sparkSession
-    path = scratch_dir(spark, "stage")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -8,11 +8,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .encoding import decode, encode, read_ranks
+from .fingerprints import compare_with_edits
+from .language import identify_language
+from .language_model import score_texts
+from .lines import drop_shared_lines
+from .near_duplicates import group_near_duplicates
 from .packing import pack, token_pieces
+from .passages import remove_repeated_passages
+from .quality import judge_quality
 from .texts import read_documents
 from .token_counts import count_tokens
 
@@ -24,6 +31,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def fold(n_folds: int) -> Column:
+    """A document's fold, 0 to ``n_folds`` - 1, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds 512 tokens."""
     return count_tokens(read_documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"))
@@ -42,3 +54,42 @@ def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pieces with their places in sequences of 2,048 tokens."""
     pieces = token_pieces(read_documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"), WINDOW_TOKENS)
     return pack(pieces, WINDOW_TOKENS)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of each document, and whether it is good enough."""
+    return judge_quality(read_documents(spark, data_dir))
+
+
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because others have them, and a digest of the rest."""
+    return drop_shared_lines(read_documents(spark, data_dir)).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probabilities of each document under a word model of nine tenths of them."""
+    return score_texts(read_documents(spark, data_dir), fold(10) != 0)
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them."""
+    held_out = (fold(4) == 2).alias("held_out")
+    return identify_language(read_documents(spark, data_dir), fold(4) != 2).select(
+        "doc_id", held_out, "lang_pred", "score")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return group_near_duplicates(read_documents(spark, data_dir))
+
+
+def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of each document and of an edited copy, and how alike they are."""
+    return compare_with_edits(read_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses because an earlier one has the passage, and a digest of the rest."""
+    return remove_repeated_passages(read_documents(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -85,32 +85,31 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
     last.  A single document is its own next one.
     """
     text = F.coalesce("text", F.lit(""))
-    texts = documents.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("low"),
+    keyed = documents.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("low"),
                              F.xxhash64(F.lit(1), text, "doc_id").alias("high"))
-    key, after = ["low", "high"], [F.col("next_low").alias("low"), F.col("next_high").alias("high")]
-    order = number_rows(texts.select("doc_id", *key, F.char_length("text").alias("n_chars")).distinct(),
-                        [F.desc("doc_id"), "low", "high"], "position", "n")
-    order = stage(order)
+    key = ["low", "high"]
+    order = stage(number_rows(keyed.groupBy("doc_id", *key, F.char_length("text").cast("long").alias("n_chars"))
+                              .agg(F.count("*").cast("int").alias("copies")),
+                              [F.desc("doc_id"), *key], "position", "n"))
     follower = order.select((F.col("position") - 1).alias("before"), F.col("low").alias("next_low"), F.col("high").alias("next_high"))
     pairs = stage(order.withColumn("before", F.col("position") % F.col("n")).join(follower, "before")
-                  .select(*key, "next_low", "next_high", F.floor(F.col("n_chars") / 3).cast("int").alias("third")))
-    heads = texts.join(pairs.select(*after, F.col("low").alias("to_low"), F.col("high").alias("to_high"), "third"), key).select(
+                  .withColumn("third", F.floor(F.col("n_chars") / 3).cast("int")).drop("before", "position", "n"))
+    # Both joins take the same columns of the texts by the same keys, so the texts are shuffled once.
+    texts = keyed.select(*key, "text")
+    heads = texts.join(pairs.select(F.col("next_low").alias("low"), F.col("next_high").alias("high"), F.col("low").alias("to_low"),
+                                    F.col("high").alias("to_high"), "third"), key).select(
         F.col("to_low").alias("low"), F.col("to_high").alias("high"), "third", F.substring("text", F.lit(1), F.col("third")).alias("head"))
-    size = F.char_length("text")
-    edited = texts.join(heads, key).select(
-        "doc_id", *key, "text", size.cast("long").alias("n_chars"),
-        F.concat(F.substring("text", F.lit(1), size - F.col("third")), "head").alias("edited"))
-    kept = ["doc_id", *key, "n_chars", "edited_sha256", "is_edit"]
-    both = edited.withColumn("edited_sha256", F.sha2("edited", 256)).select(
-        "doc_id", *key, "n_chars", "edited_sha256",
-        F.inline(F.array(F.struct(F.lit(False).alias("is_edit"), F.col("text").alias("text")),
-                         F.struct(F.lit(True).alias("is_edit"), F.col("edited").alias("text")))))
-    found = fingerprints(both, kept)
-    prints = stage(found.groupBy(*kept[:-1]).agg(
+    edited = F.concat(F.substring("text", F.lit(1), F.char_length("text") - F.col("third")), "head")
+    both = (texts.join(heads, key).select(*key, "text", edited.alias("edited"))
+            .select(*key, F.sha2("edited", 256).alias("edited_sha256"),
+                    F.inline(F.array(F.struct(F.lit(False).alias("is_edit"), F.col("text").alias("text")),
+                                     F.struct(F.lit(True).alias("is_edit"), F.col("edited").alias("text"))))))
+    prints = stage(fingerprints(both, [*key, "edited_sha256", "is_edit"]).groupBy(*key, "edited_sha256").agg(
         F.max(F.when(~F.col("is_edit"), F.col("fingerprint"))).alias("own"),
         F.max(F.when(F.col("is_edit"), F.col("fingerprint"))).alias("edit")))
-    following = pairs.join(prints.select(F.col("low").alias("next_low"), F.col("high").alias("next_high"), F.col("own").alias("next")),
-                           ["next_low", "next_high"]).select(*key, "next")
+    following = (pairs.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+                 .join(prints.select(F.col("low").alias("next_low"), F.col("high").alias("next_high"), F.col("own").alias("next")),
+                       ["next_low", "next_high"]).select("doc_id", "n_chars", *key, "next"))
     likeness = lambda other: 1 - distance(F.col("own"), F.col(other)) / BITS
     return prints.join(following, key).select(
         "doc_id", "n_chars", "edited_sha256", F.lpad(F.lower(F.hex("own")), 16, "0").alias("fingerprint"),

@@ -37,6 +37,25 @@ def cuts(keys: np.ndarray, n_buckets: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
 
 
+def shortened(keys: np.ndarray, n_buckets: int) -> np.ndarray:
+    """Five bytes of each key, counted from where its bucket begins.
+
+    As a bucket holds some million keys at any size of the corpus, about one key
+    in 100,000 becomes equal to another.
+    """
+    width = 2**64 // n_buckets
+    inside = keys % np.uint64(width) if n_buckets > 1 else keys
+    inside = inside >> np.uint64(max(0, (width - 1).bit_length() - 40))
+    return inside.astype("<u8").view("u1").reshape(-1, 8)[:, :5]
+
+
+def lengthened(short: np.ndarray) -> np.ndarray:
+    """The numbers that ``shortened`` keys stand for."""
+    full = np.zeros((len(short) // 5, 8), "u1")
+    full[:, :5] = short.reshape(-1, 5)
+    return full.view("<u8").reshape(-1)
+
+
 def numbers(value: pa.Scalar, kind: str) -> np.ndarray:
     """The numbers in a binary value."""
     return np.frombuffer(value.as_buffer(), kind) if value.is_valid else np.zeros(0, kind)

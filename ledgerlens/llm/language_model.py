@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .blocks import binaries, by_block, combine, cuts, deal, numbers
+from .blocks import binaries, by_block, combine, cuts, deal, lengthened, numbers, shortened
 from .texts import FOLDED_CODES, chunks, mixed, span_hashes
 
 END = np.uint64(0x5851F42D4C957F2D)  # key of the token that ends, and so precedes, every document
@@ -89,7 +89,8 @@ def score_texts(documents: DataFrame, learns: Column) -> DataFrame:
 
     All counts cover all training documents.  Blocks of documents ask for the
     counts of their own tokens and pairs only, so no task or broadcast holds the
-    whole model.  NULL and empty texts are the end token alone; repeated rows
+    whole model.  Token counts are exact; pairs go by shortened keys, of which a
+    few share a count.  NULL and empty texts are the end token alone; repeated rows
     count each time.  Without training documents every score is 0.
     """
     texts, n_blocks = deal(documents.select("doc_id", "text", F.coalesce(~learns, F.lit(False)).alias("held_out")))
@@ -104,7 +105,8 @@ def score_texts(documents: DataFrame, learns: Column) -> DataFrame:
             known, which = np.unique(keys, return_inverse=True)
             n = np.bincount(which, trains, len(known)).astype("u4")
             at = cuts(known, n_blocks)
-            columns |= {f"{name}s": binaries([known[a:b] for a, b in zip(at, at[1:])]),
+            sent = shortened(known, n_blocks) if name == "pair" else known
+            columns |= {f"{name}s": binaries([sent[a:b] for a, b in zip(at, at[1:])]),
                         f"{name}_counts": binaries([n[a:b] for a, b in zip(at, at[1:])])}
         block = np.full(n_blocks, table["_block"][0].as_py(), np.int32)
         return pa.table({"_block": block, "_bucket": np.arange(n_blocks, dtype=np.int32), **columns})
@@ -112,7 +114,8 @@ def score_texts(documents: DataFrame, learns: Column) -> DataFrame:
     def total(table: pa.Table) -> dict[str, list[np.ndarray]]:
         answers = {}
         for name in ("word", "pair"):
-            keys = [numbers(value, "u8") for value in table[f"{name}s"]]
+            keys = [lengthened(numbers(value, "u1")) if name == "pair" else numbers(value, "u8")
+                    for value in table[f"{name}s"]]
             _, which = np.unique(np.concatenate(keys), return_inverse=True)
             n = np.bincount(which, np.concatenate([numbers(value, "u4") for value in table[f"{name}_counts"]]))
             answers[f"{name}_counts"] = np.split(n.astype("u4")[which], np.cumsum([len(k) for k in keys])[:-1])

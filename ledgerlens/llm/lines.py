@@ -2,25 +2,44 @@
 
 from __future__ import annotations
 
-import string
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stage
+from .texts import BYTE_CODES, FOLDED_CODES, IS_CONTINUATION, Texts, chunks, span_hashes
 
-WHITE = " \t\n\x0b\f\r"
+SECOND_CODES = np.random.default_rng(11).permuted(BYTE_CODES)
+SECOND_CODES[ord("A"):ord("Z") + 1] = SECOND_CODES[ord("a"):ord("z") + 1]
 
 
-def line_key(line: Column) -> Column:
-    """What makes lines equal: no ASCII white space at either end, A-Z in lower case."""
-    return F.translate(F.btrim(line, F.lit(WHITE)), string.ascii_uppercase, string.ascii_lowercase)
+def line_keys(texts: Texts, min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Document, position and 128-bit key of each line of at least ``min_chars`` characters.
+
+    Lines are equal if they are so without ASCII white space at either end and
+    with A-Z in lower case, which is also how their characters are counted.
+    """
+    starts, ends, first = texts.words()
+    breaks = np.concatenate([[0], np.cumsum(texts.data == ord("\n"))])
+    document = np.repeat(np.arange(len(texts)), np.diff(first))
+    position = breaks[starts] - breaks[texts.offsets[document]]
+    opens = np.ones(len(starts), bool)  # words that begin a line
+    opens[1:] = (position[1:] != position[:-1]) | (document[1:] != document[:-1])
+    begin, end = starts[opens], ends[np.roll(opens, -1)] if len(starts) else ends
+    chars = np.concatenate([[0], np.cumsum(~IS_CONTINUATION[texts.data])])
+    long = chars[end] - chars[begin] >= min_chars
+    begin, end = begin[long], end[long]
+    return (document[opens][long], position[opens][long], span_hashes(FOLDED_CODES[texts.data], begin, end),
+            span_hashes(SECOND_CODES[texts.data], begin, end))
 
 
 def drop_shared_lines(documents: DataFrame, min_chars: int = 40, min_documents: int = 5) -> DataFrame:
     """Drop lines found in at least ``min_documents`` documents, save in the largest doc_id.
 
-    Lines end at ``\\n``.  Only keys (see ``line_key``) of at least ``min_chars``
+    Lines end at ``\\n``.  Only lines (see ``line_keys``) of at least ``min_chars``
     characters count.  ``text`` becomes the other lines in their order, and
     ``n_lines`` (before) and ``n_dropped`` are appended; other columns stay.
 
@@ -34,25 +53,30 @@ def drop_shared_lines(documents: DataFrame, min_chars: int = 40, min_documents:
     """
     documents = documents.drop("n_lines", "n_dropped")
     columns = documents.columns
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    text_id = F.xxhash64("text")
-    keys = (texts.select("doc_id", text_id.alias("text_id"), F.posexplode(F.split("text", "\n")).alias("position", "line"))
-            .select("doc_id", "text_id", "position", line_key(F.col("line")).alias("key"))
-            .where(F.char_length("key") >= min_chars)
-            .select("doc_id", "text_id", "position", F.xxhash64("key").alias("low"),
-                    F.xxhash64(F.lit(1), "key").alias("high")))
+    text = F.coalesce("text", F.lit(""))
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, texts in chunks(batch["text"]):
+                document, position, low, high = line_keys(texts, min_chars)
+                at = pa.array(document + row)
+                yield pa.record_batch([batch["doc_id"].take(at), batch["text_id"].take(at), pa.array(position, pa.int32()),
+                                       pa.array(low.view(np.int64)), pa.array(high.view(np.int64))],
+                                      ["doc_id", "text_id", "position", "low", "high"])
+
+    keys = stage(documents.select("doc_id", F.xxhash64(text).alias("text_id"), "text").mapInArrow(
+        explode, "doc_id long, text_id long, position int, low long, high long"))
     shared = stage(keys.groupBy("low", "high")
                    .agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
                    .where(F.col("n") >= min_documents).drop("n"))
     drops = (keys.join(shared, ["low", "high"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
              .groupBy(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text"))
              .agg(F.collect_set("position").alias("_dropped")))
-    text = F.coalesce("text", F.lit(""))
-    lines = F.split(text, "\n")
-    dropped = F.coalesce("_dropped", F.array().cast("array<int>"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+    n_lines = F.char_length(text) - F.char_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
+    kept = F.array_except(F.sequence(F.lit(0), F.col("n_lines").cast("int") - 1), "_dropped")
     return (documents.join(drops, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64(text) == F.col("_text")), "left")
-            .withColumns({"n_lines": F.size(lines).cast("long"), "n_dropped": F.size(dropped).cast("long"),
-                          "text": F.when(F.size(dropped) == 0, text).otherwise(
-                              F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))})
+            .withColumns({"n_lines": n_lines.cast("long"), "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"),
+                          "_lines": F.when(F.col("_dropped").isNotNull(), F.split(text, "\n"))})
+            .withColumn("text", F.when(F.col("_dropped").isNull(), text).otherwise(
+                F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")))
             .select(*columns, "n_lines", "n_dropped"))

@@ -11,11 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .texts import BYTE_CODES, IS_SPACE, Texts, chunks, mixed, span_hashes, windows
+from .texts import BYTE_CODES, IS_CONTINUATION, IS_SPACE, Texts, chunks, mixed, span_hashes, windows
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
-CONTINUES = (np.arange(256) & 0xC0) == 0x80
 UPPER = np.zeros(256, bool)
 UPPER[ord("A"):ord("Z") + 1] = True
 
@@ -34,7 +33,7 @@ def word_counts(texts: Texts) -> np.ndarray:
 
 def word_chars(texts: Texts) -> np.ndarray:
     """Code points within words."""
-    return texts.sums(~IS_SPACE[texts.data] & ~CONTINUES[texts.data])
+    return texts.sums(~IS_SPACE[texts.data] & ~IS_CONTINUATION[texts.data])
 
 
 def symbol_counts(texts: Texts) -> np.ndarray:

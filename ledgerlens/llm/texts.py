@@ -23,6 +23,9 @@ CHUNK_BYTES = 1 << 20
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
 
+# Bytes that don't begin a character.
+IS_CONTINUATION = (np.arange(256) & 0xC0) == 0x80
+
 # Random odd numbers that give every byte value its own 64-bit code; the second
 # table gives A-Z the codes of a-z.
 BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)

@@ -12,17 +12,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign and ASCII digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # An optional sign, digits, an optional fraction and an optional exponent.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # YYYY-MM-DD, optionally followed by 'T' or one space and HH:MM[:SS[.fff]],
 # then an optional 'Z' or numeric +HH:MM / -HH:MM offset.
 # Groups: 1 date, 2 hour, 3 minute, 4 offset sign, 5 offset hour, 6 offset minute.
 DATE_TEXT = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
              r"(?:[T ]([01][0-9]|2[0-3]):([0-5][0-9])(?::[0-5][0-9](?:\.[0-9]+)?)?"
-             r"(?:Z|([+-])([01][0-9]|2[0-3]):([0-5][0-9]))?)?$")
+             r"(?:Z|([+-])([01][0-9]|2[0-3]):([0-5][0-9]))?)?\z")
 
 MONEY_SCALE = 2
 MONEY_TYPE = "decimal(18,2)"

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from .functions import calendar as cal
 from .operators import cleaning, customers, orders, periods, reports
 from .plans import core, mart
+from .sources.sinks import materialize_table
 from .sources.tables import read_purchase_lines
 
 CORE_LINE_COLUMNS = cleaning.LINE_COLUMNS
@@ -115,12 +116,13 @@ def amount_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def core_transactions_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned lines with calendar parts and each user's line-level history."""
-    return core.transactions_enriched(_raw(spark, data_dir))
+    return materialize_table(core.transactions_enriched(_raw(spark, data_dir)), "core_transactions_enriched")
 
 
 def summary_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly KPIs per country from the enriched lines."""
-    return reports.summary_country_month(core.transactions_enriched(_raw(spark, data_dir)))
+    return materialize_table(
+        reports.summary_country_month(core.transactions_enriched(_raw(spark, data_dir))), "summary_country_month")
 
 
 def as_of_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +149,7 @@ def yoy_previous_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_country_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """YTD-aligned YoY growth of revenue, orders and AOV per country."""
-    return periods.summary_yoy(_core_lines(spark, data_dir))
+    return materialize_table(periods.summary_yoy(_core_lines(spark, data_dir)), "summary_country_yoy")
 
 
 def market_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,11 +385,6 @@ def transactions_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.build_mart(_raw(spark, data_dir))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in (
-    "annotations", "DataFrame", "SparkSession", "F", "cal", "cleaning", "customers",
-    "orders", "periods", "reports", "core", "mart", "read_purchase_lines")]
-
-
 # --- markets and dashboard views --------------------------------------------
 
 def _markets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -494,7 +491,7 @@ def core_lines_as_landed(spark: SparkSession, data_dir: str,
 def qc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in and out of each core cleaning stage."""
     from .operators import quality
-    return quality.qc_stage_counts(_raw(spark, data_dir))
+    return materialize_table(quality.qc_stage_counts(_raw(spark, data_dir)), "qc_summary")
 
 
 # --- replays -----------------------------------------------------------------
@@ -557,7 +554,7 @@ def rebuild_all_tables(spark: SparkSession, data_dir: str,
     exports are written next to the tables.  Returns each table's row count.
     """
     from .operators import quality
-    from .sources.sinks import default_table_dir, materialize_table, new_run_id
+    from .sources.sinks import default_table_dir, new_run_id
     run_id = new_run_id()
     base = table_dir or default_table_dir(spark)
     raw = _raw(spark, data_dir)
@@ -643,22 +640,15 @@ def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- incremental maintenance -------------------------------------------------------
 
-# Landing period per commit of the registered incremental jobs.  A daily
-# commit is supported; each monthly commit still applies its days in order.
-INCREMENTAL_PERIOD = "month"
-
-
 def upsert_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order table kept current by merging newly landed lines by order id."""
     from .plans import incremental
     return incremental.upsert_order_totals(_raw(spark, data_dir),
-                                           _stream_state(spark, "order-upserts"),
-                                           INCREMENTAL_PERIOD)
+                                           _stream_state(spark, "order-upserts"))
 
 
 def incremental_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly country summary kept current by rewriting only restated rows."""
     from .plans import incremental
     return incremental.refresh_monthly_summary(_raw(spark, data_dir),
-                                               _stream_state(spark, "summary-refresh"),
-                                               INCREMENTAL_PERIOD)
+                                               _stream_state(spark, "summary-refresh"))

@@ -1,25 +1,22 @@
 """Incremental maintenance of result tables as raw lines keep landing.
 
-Landed lines are applied in landing order, one commit at a time.  A commit
-covers the lines of one landing period (a day by default; a month when a
-full recompute per day is too costly) and is recorded in a commit log, so:
+Each run applies whatever has landed since the last one, be it an hour, part of
+a day or a backlog of years, as one commit, and records it in a commit log:
 
-* re-running a commit rewrites the same versioned folders and changes
-  nothing;
-* a stopped run resumes after the last recorded commit.
+* a run that finds nothing new changes nothing;
+* a stopped run leaves no commit, and the next one starts from the last, and
+  overwrites what the stopped one wrote;
+* what is new is told by the lines themselves, not by their landing date, so a
+  file that turns up late is never skipped.
 
 The order table is merged: only orders touched by newly counted lines change,
-and lines already counted in an earlier commit are never counted again.  The
-monthly summary depends on global quartile fences, so each commit recomputes
-it over everything landed so far and then merges only the rows whose values
-changed, logging those restatements.
+and lines already counted are never counted again.  The monthly summary depends
+on global quartile fences, so each commit recomputes it over everything landed
+so far, merges only the rows whose values changed, and logs them.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,23 +26,8 @@ from ..streaming.batch_store import BatchStore
 from . import core
 
 LINE_KEY = cleaning.LINE_COLUMNS
-COMMIT_SCHEMA = T.StructType([T.StructField("period_start", T.DateType()),
-                              T.StructField("period_end", T.DateType())])
-
-
-def _periods(raw: DataFrame, period: str) -> list[tuple[dt.date, dt.date]]:
-    """Landing periods in order.  The list is bounded by the calendar, not the data."""
-    day = F.to_date("ingested_at")
-    start = day if period == "day" else F.trunc(day, "month")
-    rows = (raw.select(start.alias("_s")).distinct().orderBy("_s").collect())
-    out = []
-    for (s,) in rows:
-        if period == "day":
-            out.append((s, s))
-        else:
-            nxt = (s.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-            out.append((s, nxt - dt.timedelta(days=1)))
-    return out
+COMMIT_SCHEMA = T.StructType([T.StructField("lines", T.LongType()),
+                              T.StructField("last_ingested_at", T.TimestampNTZType())])
 
 
 def _last_commit(spark: SparkSession, log: BatchStore) -> int:
@@ -53,19 +35,16 @@ def _last_commit(spark: SparkSession, log: BatchStore) -> int:
     return -1 if row[0] is None else int(row[0])
 
 
-def _read_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+def _read_version(spark: SparkSession, path: str, version: int, schema: T.StructType) -> DataFrame:
+    """A committed version of a table; there is none before the first commit."""
+    if version < 0:
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/v={version}")
 
 
-def _landed_until(raw: DataFrame, end: dt.date) -> DataFrame:
-    return raw.where(F.to_date("ingested_at") <= F.lit(end))
-
-
-def _landed_in(raw: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    return raw.where(F.to_date("ingested_at").between(F.lit(start), F.lit(end)))
+def _landed(lines: DataFrame) -> DataFrame:
+    """One row for the commit log: how many lines, and when the last of them landed."""
+    return lines.agg(F.count("*").alias("lines"), F.max("ingested_at").alias("last_ingested_at"))
 
 
 ORDER_SCHEMA = T.StructType([
@@ -90,39 +69,34 @@ def _null_safe(left: DataFrame, right: DataFrame, cols) -> object:
     return cond
 
 
-def upsert_order_totals(raw: DataFrame, state_dir: str, period: str = "day") -> DataFrame:
-    """Merge each landing period's new mart lines into an order table keyed by transaction_id.
+def upsert_order_totals(raw: DataFrame, state_dir: str) -> DataFrame:
+    """Merge the mart lines that no earlier run counted into an order table keyed by transaction_id.
 
-    Lines count under the untrimmed rules without an outlier fence; a line
-    repeated in a later period is not counted again.
+    Lines count under the untrimmed rules without an outlier fence; a line that
+    landed again is counted once, at its earliest landing in that run.
     """
     spark = raw.sparkSession
     log = BatchStore(f"{state_dir}/commits", COMMIT_SCHEMA)
     seen = BatchStore(f"{state_dir}/seen", SEEN_SCHEMA)
-    done = _last_commit(spark, log)
-    periods = _periods(raw, period)
-    for i, (start, end) in enumerate(periods):
-        if i <= done:
-            continue
-        batch = _landed_in(raw, start, end)
-        std = cleaning.standardize_text_ids(batch, keep=("ingested_at",))
-        valid = cleaning.filter_positive_amounts(cleaning.filter_date_floor(std))
-        firsts = valid.groupBy(*LINE_KEY).agg(F.min("ingested_at").alias("ingested_at"))
-        earlier = seen.read(spark, before=i)
-        seen.write(firsts.join(earlier, _null_safe(firsts, earlier, LINE_KEY), "left_anti"), i)
-        new = seen.read(spark).where(F.col("batch_id") == i)
+    last = _last_commit(spark, log)
+    std = cleaning.standardize_text_ids(raw, keep=("ingested_at",))
+    valid = cleaning.filter_positive_amounts(cleaning.filter_date_floor(std))
+    firsts = valid.groupBy(*LINE_KEY).agg(F.min("ingested_at").alias("ingested_at"))
+    earlier = seen.read(spark, before=last + 1)
+    seen.write(firsts.join(earlier, _null_safe(firsts, earlier, LINE_KEY), "left_anti"), last + 1)
+    new = seen.read(spark).where(F.col("batch_id") == last + 1)
+    if not new.isEmpty():
         delta = new.groupBy("transaction_id").agg(
             F.min("user_id").alias("user_id"), F.min("country").alias("country"),
             F.min("payment_method").alias("payment_method"),
             F.min("transaction_date").alias("transaction_date"),
             F.sum("amount").cast("decimal(28,2)").alias("order_amount"),
             F.count(F.lit(1)).alias("lines"), F.max("ingested_at").alias("last_ingested_at"))
-        previous = _read_version(spark, f"{state_dir}/orders/v={i - 1}", ORDER_SCHEMA)
-        merged = _merge_orders(previous, delta)
-        merged.write.mode("overwrite").parquet(f"{state_dir}/orders/v={i}")
-        log.write(spark.createDataFrame([(start, end)], COMMIT_SCHEMA), i)
-    last = _last_commit(spark, log)
-    return _read_version(spark, f"{state_dir}/orders/v={last}", ORDER_SCHEMA)
+        previous = _read_version(spark, f"{state_dir}/orders", last, ORDER_SCHEMA)
+        last += 1
+        _merge_orders(previous, delta).write.mode("overwrite").parquet(f"{state_dir}/orders/v={last}")
+        log.write(_landed(new), last)
+    return _read_version(spark, f"{state_dir}/orders", last, ORDER_SCHEMA)
 
 
 def _merge_orders(previous: DataFrame, delta: DataFrame) -> DataFrame:
@@ -162,38 +136,35 @@ RESTATEMENT_SCHEMA = T.StructType(SUMMARY_SCHEMA.fields + [T.StructField("change
 SUMMARY_KEY = ["country", "year_month"]
 
 
-def refresh_monthly_summary(raw: DataFrame, state_dir: str, period: str = "day") -> DataFrame:
-    """Keep the monthly country summary equal to its full recompute after every commit.
+def refresh_monthly_summary(raw: DataFrame, state_dir: str) -> DataFrame:
+    """Bring the monthly country summary up to date with all lines landed so far.
 
     Only rows whose values changed are rewritten: new and changed rows are
-    upserted by (country, year_month), vanished rows deleted, and each
-    commit's restated rows are logged with the kind of change.
+    upserted by (country, year_month), vanished rows deleted, and each commit's
+    restated rows are logged with the kind of change.  A run for which no line
+    has landed since the last commit changes nothing.
     """
     spark = raw.sparkSession
     log = BatchStore(f"{state_dir}/commits", COMMIT_SCHEMA)
     restated = BatchStore(f"{state_dir}/restated", RESTATEMENT_SCHEMA)
-    done = _last_commit(spark, log)
-    cols = SUMMARY_SCHEMA.fieldNames()
-    for i, (start, end) in enumerate(_periods(raw, period)):
-        if i <= done:
-            continue
-        fresh = reports.summary_country_month(
-            core.transactions_enriched(_landed_until(raw, end))).select(*cols)
-        previous = _read_version(spark, f"{state_dir}/summary/v={i - 1}", SUMMARY_SCHEMA)
+    last = _last_commit(spark, log)
+    landed = _landed(raw).first()
+    committed = log.read(spark).where(F.col("batch_id") == last).select("lines", "last_ingested_at").first()
+    if landed != committed:
+        cols = SUMMARY_SCHEMA.fieldNames()
+        fresh = reports.summary_country_month(core.transactions_enriched(raw)).select(*cols)
+        previous = _read_version(spark, f"{state_dir}/summary", last, SUMMARY_SCHEMA)
         changed = fresh.join(previous, _null_safe(fresh, previous, cols), "left_anti")
         gone = previous.join(fresh, _null_safe(previous, fresh, SUMMARY_KEY), "left_anti")
-        existed = changed.join(previous, _null_safe(changed, previous, SUMMARY_KEY), "left_semi")
-        change = (changed.join(existed.select(*SUMMARY_KEY).withColumn("_upd", F.lit(True)),
-                               SUMMARY_KEY, "left")
-                  .select(*cols, F.when(F.col("_upd"), "update").otherwise("insert")
-                          .alias("change")))
-        log_rows = change.unionByName(gone.withColumn("change", F.lit("delete")))
-        restated.write(log_rows, i)
-        logged = restated.read(spark).where(F.col("batch_id") == i)
+        known = previous.select(*SUMMARY_KEY, F.lit("update").alias("_change"))
+        change = (changed.join(known, _null_safe(changed, known, SUMMARY_KEY), "left")
+                  .select(*[changed[c] for c in cols], F.coalesce("_change", F.lit("insert")).alias("change")))
+        last += 1
+        restated.write(change.unionByName(gone.withColumn("change", F.lit("delete"))), last)
+        logged = restated.read(spark).where(F.col("batch_id") == last)
         keys = logged.select(*SUMMARY_KEY)
         kept = previous.join(keys, _null_safe(previous, keys, SUMMARY_KEY), "left_anti")
         upserts = logged.where(F.col("change") != "delete").select(*cols)
-        kept.unionByName(upserts).write.mode("overwrite").parquet(f"{state_dir}/summary/v={i}")
-        log.write(spark.createDataFrame([(start, end)], COMMIT_SCHEMA), i)
-    last = _last_commit(spark, log)
-    return _read_version(spark, f"{state_dir}/summary/v={last}", SUMMARY_SCHEMA)
+        kept.unionByName(upserts).write.mode("overwrite").parquet(f"{state_dir}/summary/v={last}")
+        log.write(spark.createDataFrame([landed], COMMIT_SCHEMA), last)
+    return _read_version(spark, f"{state_dir}/summary", last, SUMMARY_SCHEMA)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .tables import BUSINESS_COLUMNS
+from .tables import BUSINESS_COLUMNS, CSV_OPTIONS
 
 # Landing files carry the six business columns and each line's landing time.
 LANDING_CSV_SCHEMA = T.StructType(
@@ -21,21 +21,13 @@ LANDING_CSV_SCHEMA = T.StructType(
     + [T.StructField("ingested_at", T.StringType(), True)])
 
 
-# Never present in landed text: lets the reader tell NULL from empty text.
-NULL_MARKER = "\u0000"
-
-
 def read_landing_stream(spark: SparkSession, landing_root: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of raw lines under ``landing_root`` (any depth)."""
     reader = (spark.readStream.schema(LANDING_CSV_SCHEMA)
-              .option("header", True)
-              # An unquoted empty field is NULL; a quoted empty field stays "".
-              .option("nullValue", NULL_MARKER)
+              .options(**CSV_OPTIONS)
               .option("recursiveFileLookup", True)
-              .option("pathGlobFilter", "*.csv")
-              .option("ignoreLeadingWhiteSpace", False)
-              .option("ignoreTrailingWhiteSpace", False))
+              .option("pathGlobFilter", "*.csv"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     root = landing_root.rstrip("/")

@@ -19,6 +19,15 @@ RAW_LINE_SCHEMA = T.StructType(
        T.StructField("ingested_at", T.TimestampNTZType(), True)])
 
 
+# Never present in landed text: lets the reader tell NULL from empty text.
+NULL_MARKER = "\u0000"
+
+# Quotes inside quoted text are doubled and text may span lines; an unquoted
+# empty field is NULL, a quoted one is empty text.
+CSV_OPTIONS = {"header": True, "nullValue": NULL_MARKER, "escape": '"', "multiLine": True,
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -39,10 +48,7 @@ def scan_transactions(spark: SparkSession, source: str, fmt: str = "parquet") ->
         text_schema = T.StructType(
             [T.StructField(c, T.StringType(), True) for c in BUSINESS_COLUMNS])
         return (spark.read.schema(text_schema)
-                .option("header", True)
-                .option("ignoreLeadingWhiteSpace", False)
-                .option("ignoreTrailingWhiteSpace", False)
-                .csv(source))
+                .options(**CSV_OPTIONS).csv(source))
     return spark.read.parquet(source)
 
 

@@ -1,8 +1,11 @@
 """Incremental order upserts and summary refreshes: resume and idempotence."""
 
 import datetime as dt
+import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import reports
@@ -42,26 +45,40 @@ def _expected_orders(raw):
         F.sum("amount").cast("decimal(28,2)"), F.count(F.lit(1)), F.max("at"))
 
 
-def test_upsert_resumes_and_matches_one_shot(spark):
+def test_upsert_resumes_within_a_day_and_matches_one_shot(spark):
     raw = _raw(spark)
     state = tempfile.mkdtemp(prefix="upsert-")
-    first_two = raw.where(F.to_date("ingested_at") <= F.lit(dt.date(2024, 1, 2)))
-    incremental.upsert_order_totals(first_two, state)
-    again = incremental.upsert_order_totals(first_two, state)   # nothing new to apply
-    final = incremental.upsert_order_totals(raw, state)          # resumes with day three
-    want = normalized(_expected_orders(raw).collect())
-    assert normalized(final.collect()) == want
-    assert again.count() == _expected_orders(first_two).count()
+    for hour in (9, 10):  # the first day in parts, then a later day before the rest
+        incremental.upsert_order_totals(raw.where(F.hour("ingested_at") <= hour), state)
+    incremental.upsert_order_totals(raw, state)
+    final = incremental.upsert_order_totals(raw, state)  # nothing new to apply
+    drop_time = lambda rows: normalized([tuple(r)[:7] for r in rows])
+    assert drop_time(final.select("transaction_id", "user_id", "country", "payment_method", "transaction_date",
+                                  "order_amount", "lines").collect()) == drop_time(_expected_orders(raw).collect())
     order1 = final.where(F.col("transaction_id") == "1").first()
     assert (order1.lines, str(order1.order_amount), order1.user_id) == (3, "35.00", "7")
+    assert spark.read.parquet(f"{state}/commits").count() == 3
 
 
-def test_summary_refresh_equals_full_recompute(spark):
+def test_missing_version_is_an_error(spark):
+    state = tempfile.mkdtemp(prefix="upsert-")
     raw = _raw(spark)
+    incremental.upsert_order_totals(raw.where(F.hour("ingested_at") <= 9), state)
+    os.rename(f"{state}/orders/v=0", f"{state}/orders/lost")
+    with pytest.raises(AnalysisException):
+        incremental.upsert_order_totals(raw, state)
+
+
+def test_summary_refresh_equals_full_recompute(spark):
+    no_country = spark.createDataFrame([("9", "5", None, "2024-01-01", amount, "card", "f9", dt.datetime(2024, 1, day, 12))
+                                        for day, amount in ((1, "9.00"), (2, "8.00"))], SCHEMA)
+    raw = _raw(spark).union(no_country)
     state = tempfile.mkdtemp(prefix="refresh-")
+    incremental.refresh_monthly_summary(raw.where(F.to_date("ingested_at") == F.lit(dt.date(2024, 1, 1))), state)
+    incremental.refresh_monthly_summary(raw, state)
     got = incremental.refresh_monthly_summary(raw, state)
     want = reports.summary_country_month(core.transactions_enriched(raw))
     assert normalized(got.collect()) == normalized(want.select(*got.columns).collect())
     log = spark.read.parquet(f"{state}/restated")
-    assert log.where(F.col("change") == "insert").count() > 0
-    assert sorted(r.batch_id for r in log.select("batch_id").distinct().collect()) == [0, 1, 2]
+    assert {r.batch_id for r in log.collect()} == {0, 1}
+    assert {r.change for r in log.where("country is null and batch_id = 1").collect()} == {"update"}

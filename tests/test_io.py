@@ -6,8 +6,10 @@ import tempfile
 
 from pyspark.sql import types as T
 
+from ledgerlens import jobs
 from ledgerlens.sources import landing
 from ledgerlens.sources.sinks import export_csv, materialize_table, read_export
+from ledgerlens.sources.tables import scan_transactions
 from tests.frames import normalized
 
 HEADER = "transaction_id,user_id,country,transaction_date,amount,payment_method,ingested_at\n"
@@ -65,3 +67,20 @@ def test_export_round_trip_keeps_order_spaces_and_nulls(spark):
     assert [r.line_no for r in back] == [1, 2, 3, 4, 5]
     assert [(r.country, r.year, r.revenue) for r in back] == sorted(
         rows, key=lambda r: ((r[0] is not None, r[0] or ""), r[1]))
+
+
+def test_csv_keeps_quotes_line_breaks_and_null(spark, tmp_path):
+    # Made-up values that need quoting; an empty field without quotes is NULL.
+    (tmp_path / "lines.csv").write_text(
+        "transaction_id,user_id,country,transaction_date,amount,payment_method\n"
+        '1,"say ""hi"", ok","two\nlines","","back\\slash",\n', encoding="utf-8")
+    row = scan_transactions(spark, str(tmp_path), "csv").first()
+    assert tuple(row) == ("1", 'say "hi", ok', "two\nlines", "", "back\\slash", None)
+
+
+def test_summary_is_stored_again_on_each_run(spark, odd_dir):
+    first = jobs.summary_country_month(spark, odd_dir)
+    rows, files = normalized(first.collect()), set(first.inputFiles())
+    second = jobs.summary_country_month(spark, odd_dir)
+    assert normalized(second.collect()) == rows
+    assert not files & set(spark.table("summary_country_month").inputFiles())

@@ -5,10 +5,12 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,6 +63,12 @@ class Encoder:
                         for part in self.split.split(text))
 
 
+@lru_cache(1)
+def shared_encoder(model: Broadcast) -> Encoder:
+    """The encoder for a broadcast vocabulary, kept with what it remembers for a worker's next tasks."""
+    return Encoder(*model.value)
+
+
 def id_lists(encoded: list[bytes]) -> pa.Array:
     """An Arrow column of id lists."""
     offsets = np.cumsum([0, *(len(ids) // 4 for ids in encoded)], dtype=np.int32)
@@ -72,7 +80,7 @@ def _encode_rows(texts: DataFrame, ranks) -> DataFrame:
     others = [name for name in texts.columns if name != "text"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(ranks.value)
+        encoder = shared_encoder(ranks)
         for batch in batches:
             ids = [encoder.encode(text.as_py() or "") for text in batch["text"]]
             yield pa.record_batch([*(batch[name] for name in others), id_lists(ids)], [*others, "ids"])
@@ -137,7 +145,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], chunk_chars: int = CHU
     NULL and empty texts have no ids.  Repeated rows each keep their own row.
     """
     spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(ranks)
+    shared = spark.sparkContext.broadcast((ranks,))
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     is_long = F.char_length("text") > chunk_chars
     short = _encode_rows(texts.where(~is_long), shared)

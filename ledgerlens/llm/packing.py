@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.positions import number_rows
-from .encoding import Encoder, ranks_of_tokenizer
+from .encoding import ranks_of_tokenizer, shared_encoder
 
 END_ID = 1
 
@@ -27,7 +27,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int) -> DataFra
     end = np.array([END_ID], "<i4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(*shared.value)
+        encoder = shared_encoder(shared)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.positions import number_rows
+from ..session import stage
 from .encoding import ranks_of_tokenizer, shared_encoder
 
 END_ID = 1
@@ -96,6 +97,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     are numbered by length with a range sort, and a piece's number tells its
     window.  Repeated rows are packed each on its own; an empty table gives none.
     """
+    pieces = stage(pieces)  # counted, sampled and sorted below
     histogram = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     place = {}  # number of the first unplaced piece of each length
     number = 0

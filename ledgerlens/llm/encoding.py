@@ -14,13 +14,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .bpe import PRE_TOKEN, Remembered, byte_letters, read_tokenizer, units
+from .bpe import PRE_TOKEN, WHITE, byte_letters, read_tokenizer
 
 CHUNK_CHARS = 1 << 14
 OVERLAP_CHARS = 512
 # A pre-token is certain if it ends this far from the end of its chunk: the
 # pattern looks at most two characters ahead of what it takes.
 LOOK_AHEAD = 2
+# Text to encode at once.  A part ends before white space, into which no pre-token continues.
+PART_CHARS = 1 << 16
+PART = re.compile(rf"(?s).{{1,{PART_CHARS}}}[{WHITE}]*[^{WHITE}]*")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -48,24 +51,29 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int], special: dict[str, int] | None = None) -> None:
         self.pieces = tiktoken.Encoding("pieces", pat_str=PRE_TOKEN.pattern, mergeable_ranks=ranks,
                                         special_tokens={})
+        self.whole = tiktoken.Encoding("whole", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
         self.special = {text: np.array([i], "<i4").tobytes() for text, i in (special or {}).items()}
         self.split = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") \
             if special else None
-        self.units = Remembered(self.encode_unit, 600_000)
 
-    def encode_unit(self, unit: str) -> bytes:
-        return np.array(self.pieces.encode_ordinary(unit), "<i4").tobytes()
+    def encode_part(self, part: str) -> list[int]:
+        if len(part) <= 2 * PART_CHARS:
+            return self.pieces.encode_ordinary(part)
+        # The library's own splitting fails on a million spaces in a row.
+        return [i for piece in PRE_TOKEN.findall(part) for i in self.whole.encode_ordinary(piece)]
+
+    def encode_ordinary(self, text: str) -> bytes:
+        return b"".join(np.array(self.encode_part(part), "<i4").tobytes() for part in PART.findall(text))
 
     def encode(self, text: str) -> bytes:
         if self.split is None:
-            return b"".join(map(self.units.__getitem__, units(text)))
-        return b"".join(self.special.get(part) or b"".join(map(self.units.__getitem__, units(part)))
-                        for part in self.split.split(text))
+            return self.encode_ordinary(text)
+        return b"".join(self.special.get(part) or self.encode_ordinary(part) for part in self.split.split(text))
 
 
 @lru_cache(1)
 def shared_encoder(model: Broadcast) -> Encoder:
-    """The encoder for a broadcast vocabulary, kept with what it remembers for a worker's next tasks."""
+    """The encoder for a broadcast vocabulary, kept for a worker's next tasks."""
     return Encoder(*model.value)
 
 

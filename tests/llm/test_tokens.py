@@ -10,7 +10,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from ledgerlens.llm.bpe import PRE_TOKEN
-from ledgerlens.llm.encoding import decode, encode, read_ranks
+from ledgerlens.llm.encoding import Encoder, decode, encode, read_ranks
 from ledgerlens.llm.packing import fullest_window, pack, plan_windows, token_pieces
 from ledgerlens.llm.token_counts import count_tokens
 from tests.llm.rows import ROWS, documents, order
@@ -62,6 +62,14 @@ def test_pieces_hold_each_id_once_and_fill_windows_without_gaps(spark, tokenizer
     assert pack(token_pieces(documents(spark, []), tokenizer_path, 256), 256).count() == 0
 
 
+def test_a_million_spaces_are_encoded():
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    ids = np.frombuffer(Encoder(ranks).encode("a" + " " * 1_200_000 + "b c"), "<i4").tolist()
+    token = {rank: text for text, rank in ranks.items()}
+    assert b"".join(map(token.__getitem__, ids)) == b"a" + b" " * 1_200_000 + b"b c"
+    assert [token[i] for i in ids[-2:]] == [b" b", b" c"]
+
+
 def test_windows_have_the_least_slack():
     assert fullest_window({7: 1, 5: 2, 3: 4}, 12) == {7: 1, 5: 1}
     assert fullest_window({7: 3, 4: 1}, 12) == {7: 1, 4: 1}

@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Ship this module's code with the UDF so executors need not have the
 # package installed.
@@ -25,7 +26,7 @@ def _market_key(text: str | None) -> str | None:
     return unicodedata.normalize("NFC", text.strip()).casefold()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def market_key(texts: pd.Series) -> pd.Series:
     """Strip surrounding white space, compose to NFC and case-fold."""
     return texts.map(_market_key)

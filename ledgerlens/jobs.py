@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from .functions import calendar as cal
 from .operators import cleaning, customers, orders, periods, reports
 from .plans import core, mart
+from .session import stage
 from .sources.sinks import materialize_table
 from .sources.tables import read_purchase_lines
 
@@ -37,6 +38,11 @@ def _mart_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.mart_orders(_mart_lines(spark, data_dir))
 
 
+def _staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart orders built once, for jobs that read them several times."""
+    return stage(_mart_orders(spark, data_dir))
+
+
 # --- cleaning -------------------------------------------------------------
 
 def core_standardized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +260,7 @@ def mart_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order: sequence, previous and latest purchase, tenure, cohort, value bucket."""
-    return mart.order_history_features(_mart_orders(spark, data_dir))
+    return mart.order_history_features(_staged_orders(spark, data_dir))
 
 
 def global_avg_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,12 +295,12 @@ def ytd_line_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_lifetime_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: lifetime revenue, orders, last purchase and idle days."""
-    o = _mart_orders(spark, data_dir)
+    o = _staged_orders(spark, data_dir)
     return customers.user_lifetime_metrics(o, periods.as_of_date(o))
 
 
 def _user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    o = _mart_orders(spark, data_dir)
+    o = _staged_orders(spark, data_dir)
     return customers.user_segments(customers.user_lifetime_metrics(o, periods.as_of_date(o)))
 
 
@@ -338,8 +344,9 @@ def top20_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _history_known_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mart.order_history_features(_mart_orders(spark, data_dir)).where(
-        F.col("user_id").isNotNull())
+    return stage(mart.order_history_features(_staged_orders(spark, data_dir)).where(F.col("user_id").isNotNull()).select(
+        "user_id", "country", "transaction_date", "order_amount", "order_sequence", "days_since_last_purchase",
+        "cohort_month", "months_since_first_purchase"))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,7 +364,7 @@ def cohort_revenue_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_vs_returning_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly orders and revenue from first versus repeat orders per country."""
     from .operators.cohorts import new_vs_returning_monthly as build
-    return build(mart.order_history_features(_mart_orders(spark, data_dir)))
+    return build(mart.order_history_features(_staged_orders(spark, data_dir)))
 
 
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -452,10 +459,10 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.raw_column_profile(_raw(spark, data_dir))
 
 
-def ingest_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_file_audit(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per landed file: rows, bad dates, bad amounts, missing ids and repeats."""
-    from .operators import quality
-    return quality.ingest_file_audit(_raw(spark, data_dir))
+    from .streaming import landing_streams
+    return landing_streams.file_audits(_line_stream(spark, data_dir), state_dir or _stream_state(spark, "file-audits"))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -471,9 +478,18 @@ def late_restatement_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw line with its verdict under the core rules."""
+    """Every raw line with its verdict under the core rules.
+
+    Stores the good lines, the rejected ones with their reason, and the count of
+    each reason as tables ``valid_raw_lines``, ``quarantined_raw_lines`` and
+    ``raw_line_verdicts``.
+    """
     from .operators import quality
-    return quality.validate_raw_lines(_raw(spark, data_dir))
+    judged = stage(quality.validate_raw_lines(_raw(spark, data_dir)))
+    good = materialize_table(judged.where("reason = 'ok'").drop("reason"), "valid_raw_lines")
+    rejected = materialize_table(judged.where("reason <> 'ok'"), "quarantined_raw_lines")
+    materialize_table(judged.groupBy("reason").agg(F.count(F.lit(1)).alias("lines")), "raw_line_verdicts")
+    return good.withColumn("reason", F.lit("ok")).unionByName(rejected)
 
 
 # Landing time of the report that core_lines_as_landed reproduces by default.
@@ -505,7 +521,7 @@ def yoy_as_of_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def lifecycle_transitions_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers moving between lifecycle stages from month end to month end."""
     from .operators import replay
-    o = _mart_orders(spark, data_dir)
+    o = _staged_orders(spark, data_dir)
     return replay.lifecycle_transitions_monthly(o, periods.as_of_date(o))
 
 
@@ -576,6 +592,7 @@ def rebuild_all_tables(spark: SparkSession, data_dir: str,
 
 
 # --- streams -------------------------------------------------------------------
+# A job that is given the state_dir of an earlier run goes on where that one stopped.
 
 def _stream_state(spark: SparkSession, name: str) -> str:
     from .session import scratch_dir
@@ -584,35 +601,35 @@ def _stream_state(spark: SparkSession, name: str) -> str:
 
 def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from .streaming.landing_streams import read_lines_stream
-    return read_lines_stream(spark, data_dir, "purchase_lines.parquet")
+    return read_lines_stream(spark, data_dir, "purchase_lines*.parquet")
 
 
-def stream_dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_lines(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each distinct raw line passed on once, at its first landing, from the line stream."""
     from .streaming import landing_streams
     return landing_streams.first_sightings(_line_stream(spark, data_dir),
-                                           _stream_state(spark, "dedup"))
+                                           state_dir or _stream_state(spark, "dedup"))
 
 
-def stream_first_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_first_purchases(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each customer's first valid purchase, detected from the line stream."""
     from .streaming import landing_streams
     return landing_streams.first_purchases(_line_stream(spark, data_dir),
-                                           _stream_state(spark, "first-purchases"))
+                                           state_dir or _stream_state(spark, "first-purchases"))
 
 
-def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_activity(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per-customer recency, orders, lines and revenue maintained from the line stream."""
     from .streaming import landing_streams
     return landing_streams.user_activity(_line_stream(spark, data_dir),
-                                         _stream_state(spark, "user-activity"))
+                                         state_dir or _stream_state(spark, "user-activity"))
 
 
-def stream_country_month_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_country_month_kpis(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Monthly country KPIs of on-time lines kept current from the line stream."""
     from .streaming import landing_streams
     return landing_streams.country_month_kpis(_line_stream(spark, data_dir),
-                                              _stream_state(spark, "country-month"))
+                                              state_dir or _stream_state(spark, "country-month"))
 
 
 # --- learned views -------------------------------------------------------------
@@ -620,22 +637,80 @@ def stream_country_month_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's risk of buying nothing in the data's last 90 days."""
     from .operators import models
-    o = _mart_orders(spark, data_dir)
+    o = _staged_orders(spark, data_dir)
     return models.churn_propensity(o, periods.as_of_date(o))
 
 
 def rfm_customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers clustered on recency, frequency and monetary value."""
     from .operators import models
-    o = _mart_orders(spark, data_dir)
+    o = _staged_orders(spark, data_dir)
     return models.rfm_clusters(o, periods.as_of_date(o))
 
 
 def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next months' revenue and orders per country from the monthly summary trend."""
     from .operators import models
-    return models.monthly_revenue_forecast(
-        reports.summary_country_month(core.transactions_enriched(_raw(spark, data_dir))))
+    enriched = stage(core.transactions_enriched(_raw(spark, data_dir)))
+    return models.monthly_revenue_forecast(reports.summary_country_month(enriched), periods.as_of_date(enriched))
+
+
+def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue expected from each customer over 90 days, beside what they spent."""
+    from .operators import models
+    o = _staged_orders(spark, data_dir)
+    return models.customer_value_forecast(o, periods.as_of_date(o))
+
+
+# --- refunds, customers and order value ------------------------------------------
+
+def net_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue per country after refunds."""
+    from .operators import revenue
+    return revenue.net_revenue_monthly(core.dedup_lines(_raw(spark, data_dir)))
+
+
+def customer_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue change per country from new, returning, growing, shrinking and lost customers."""
+    from .operators import revenue
+    return revenue.customer_revenue_bridge(_core_lines(spark, data_dir))
+
+
+def aov_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each market's order value moved by its mix of orders or by their value."""
+    from .operators import history, revenue
+    return revenue.aov_change_drivers(history.order_history(_staged_orders(spark, data_dir)), _markets(spark, data_dir))
+
+
+def daily_sales_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's daily sales, with days far outside the four weeks before."""
+    from .operators import markets
+    landed = _raw(spark, data_dir).agg(F.to_date(F.max("ingested_at")).alias("day"))
+    return markets.daily_sales_alerts(_core_lines(spark, data_dir), _markets(spark, data_dir), landed)
+
+
+# --- sharing and retention of raw lines --------------------------------------------
+
+def publish_raw_sample(spark: SparkSession, data_dir: str, fraction: float = 0.05,
+                       export_dir: str | None = None) -> DataFrame:
+    """Write the raw lines of a random share of customers as CSV; return the files' rows."""
+    from .operators import sharing
+    from .session import scratch_dir
+    from .sources.sinks import export_text_csv
+    from .sources.tables import BUSINESS_COLUMNS, scan_transactions
+    sample = sharing.sample_customers(_raw(spark, data_dir), fraction).select(*BUSINESS_COLUMNS)
+    return scan_transactions(spark, export_text_csv(sample, export_dir or scratch_dir(spark, "raw-sample")), "csv")
+
+
+def anonymize_lapsed_customers(spark: SparkSession, data_dir: str, idle_days: int = 730) -> DataFrame:
+    """Store the raw lines without the ids of customers not seen for two years.
+
+    Table ``retained_raw_lines`` is overwritten, which drops its earlier files
+    and the removed ids in them.
+    """
+    from .operators import sharing
+    sharing.remove_lapsed_ids(_raw(spark, data_dir), idle_days).write.mode("overwrite").saveAsTable("retained_raw_lines")
+    return spark.table("retained_raw_lines")
 
 
 # --- incremental maintenance -------------------------------------------------------

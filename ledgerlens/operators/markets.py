@@ -3,9 +3,8 @@ validation of saved dashboard views.
 
 Raw country text is matched to the market list after stripping white space,
 Unicode composition and case folding.  The matching runs on the distinct
-spellings, a table bounded by the number of spellings, and is joined back to
-lines by exact text; Spark's adaptive execution broadcasts that small table
-at run time when it fits, and falls back to a shuffle join when it does not.
+spellings, a table bounded by the number of spellings.  That table is stored, so
+that its size is known when it is joined back to lines by exact text.
 """
 
 from __future__ import annotations
@@ -16,7 +15,9 @@ from pyspark.sql import functions as F
 from ..functions import calendar as cal
 from ..functions.ratios import ratio
 from ..functions.text import market_key
+from ..session import stage, store
 from . import periods
+from .quartiles import IQR_K
 
 UNMAPPED = "Unmapped"
 
@@ -44,19 +45,23 @@ def attach_markets(lines: DataFrame, markets: DataFrame) -> DataFrame:
     mapping = spelling_to_market(distinct_countries, markets).join(
         markets.select("market_id", F.col("country").alias("market_country"), "region",
                        "launch_date", "is_active"), "market_id", "left")
+    mapping = store(mapping, "country-markets")
     return lines.join(mapping, lines["country"].eqNullSafe(mapping["country"]), "left").drop(
         mapping["country"])
 
 
 def market_coverage_check(lines: DataFrame, markets: DataFrame) -> DataFrame:
     """Per market: matched lines, revenue, date range, pre-launch sales, sales while inactive."""
-    matched = attach_markets(lines, markets).where(F.col("market_id").isNotNull())
+    days = stage(lines.groupBy("country", "transaction_date").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_amount")))
+    matched = attach_markets(days, markets).where(F.col("market_id").isNotNull())
+    early = F.col("transaction_date") < F.col("launch_date")
     per = matched.groupBy("market_id").agg(
-        F.count(F.lit(1)).alias("_lines"),
-        F.sum("amount").alias("_rev"),
+        F.sum("_n").alias("_lines"),
+        F.sum("_amount").alias("_rev"),
         F.min("transaction_date").alias("first_purchase_date"),
         F.max("transaction_date").alias("last_purchase_date"),
-        F.count_if(F.col("transaction_date") < F.col("launch_date")).alias("_before"))
+        F.sum(F.when(early, F.col("_n")).otherwise(0)).alias("_before"))
     j = markets.join(per, "market_id", "left")
     lines_ = F.coalesce(F.col("_lines"), F.lit(0))
     return j.select(
@@ -133,38 +138,86 @@ def dashboard_view_check(views: DataFrame, markets: DataFrame) -> DataFrame:
         _trimmed_in(countries, F.col("_inactive")).alias("inactive_countries"))
 
 
+def _selects(view: Column) -> Column:
+    """Whether a saved view selects the lines of a (country, payment_method, transaction_date)."""
+    def listed(name: str, value: str) -> Column:
+        return view[name].isNull() | F.exists(view[name], lambda text: F.trim(text) == F.col(value))
+
+    day = F.col("transaction_date")
+    return (listed("countries", "country") & listed("payment_methods", "payment_method")
+            & (view["date_from"].isNull() | (day >= view["date_from"]))
+            & (view["date_to"].isNull() | (day <= view["date_to"])))
+
+
 def filtered_kpis(lines: DataFrame, views: DataFrame) -> DataFrame:
     """Headline KPIs for each saved view over the lines its filters select.
 
-    Views are expanded to (view, country) pairs by an equi-join: listed
-    countries directly, and views without a country list against the distinct
-    countries of the lines.  Only then are payment method and date range
-    tested, so each line meets only the views that select its country.
+    Filters only see a line's country, payment method and date, so the views are
+    matched once for each such cell.  Orders and customers then collect the views
+    of their cells; as many have the same views, they are counted by that set
+    before it is taken apart.  No line is copied for a view.  The views, which
+    people save by hand, travel as one value.
     """
-    v = views.select("view_id", "countries", "payment_methods", "date_from", "date_to")
-    listed = (v.where(F.col("countries").isNotNull())
-              .select("view_id", F.explode("countries").alias("_c"))
-              .where(F.col("_c").isNotNull())
-              .select("view_id", F.trim("_c").alias("_country")).distinct())
-    every = (v.where(F.col("countries").isNull()).select("view_id")
-             .crossJoin(lines.select(F.col("country").alias("_country")).distinct()))
-    view_countries = listed.unionByName(every).join(v, "view_id")
-    pick = lines.join(view_countries, lines["country"].eqNullSafe(view_countries["_country"]))
-    pm_ok = (F.col("payment_methods").isNull()
-             | F.exists("payment_methods",
-                        lambda p: p.isNotNull() & (F.trim(p) == F.col("payment_method"))))
-    date_ok = ((F.col("date_from").isNull() | (F.col("transaction_date") >= F.col("date_from")))
-               & (F.col("date_to").isNull() | (F.col("transaction_date") <= F.col("date_to"))))
-    selected = pick.where(pm_ok & date_ok)
-    rev = F.sum("amount")
-    per = selected.groupBy("view_id").agg(
-        F.count(F.lit(1)).alias("_lines"), rev.alias("_rev"),
-        F.count_distinct("transaction_id").alias("_orders"),
-        F.count_distinct("user_id").alias("_users"))
-    j = views.select("view_id").join(per, "view_id", "left")
+    cell = ["country", "payment_method", "transaction_date"]
+    saved = views.agg(F.collect_list(F.struct(
+        "view_id", "countries", "payment_methods", "date_from", "date_to")).alias("v")).scalar()
+    cells = store(
+        lines.groupBy(*cell).agg(F.count(F.lit(1)).alias("_lines"), F.sum("amount").alias("_rev"))
+        .withColumn("_saved", saved)
+        .select(*cell, "_lines", "_rev", F.transform(F.filter("_saved", _selects), lambda v: v["view_id"]).alias("_views"))
+        .where(F.size("_views") > 0), "view-cells")
+    sums = (cells.select(F.explode("_views").alias("view_id"), "_lines", "_rev")
+            .groupBy("view_id").agg(F.sum("_lines").alias("_lines"), F.sum("_rev").alias("_rev")))
+    marked = lines.join(cells.select(*[F.col(c).alias(f"_{c}") for c in cell], "_views"),
+                        [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in cell])
+
+    def distinct_per_view(key: str, name: str) -> DataFrame:
+        sets = (marked.where(F.col(key).isNotNull()).groupBy(key)
+                .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("_views")))).alias("_views"))
+                .groupBy("_views").agg(F.count(F.lit(1)).alias("_n")))
+        return (sets.select(F.explode("_views").alias("view_id"), "_n")
+                .groupBy("view_id").agg(F.sum("_n").alias(name)))
+
+    j = (views.select("view_id").join(sums, "view_id", "left")
+         .join(distinct_per_view("transaction_id", "_orders"), "view_id", "left")
+         .join(distinct_per_view("user_id", "_users"), "view_id", "left"))
     return j.select(
         "view_id", F.coalesce(F.col("_lines"), F.lit(0)).alias("lines"),
         F.coalesce(F.col("_rev").cast("double"), F.lit(0.0)).alias("revenue"),
         F.coalesce(F.col("_orders"), F.lit(0)).alias("orders"),
         F.coalesce(F.col("_users"), F.lit(0)).alias("users"),
         ratio(F.col("_rev"), F.col("_orders")).alias("AOV"))
+
+
+ALERT_DAYS = 28  # preceding days that a day is compared with
+
+
+def daily_sales_alerts(lines: DataFrame, markets: DataFrame, last_landing: DataFrame) -> DataFrame:
+    """Sales of each market on every day since its launch, unusual days flagged.
+
+    A day is 'low' or 'high' when its revenue lies outside the 1.5 IQR fences of
+    the 28 days before it.  Lines before a market's launch or after the day of
+    the last landing (``last_landing``, one value) are left out.
+    """
+    sold = (attach_markets(lines, markets).withColumn("_end", last_landing.scalar())
+            .where(F.col("transaction_date").between(F.col("launch_date"), F.col("_end"))))
+    days = stage(sold.groupBy("market_id", F.col("transaction_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("transaction_id").alias("orders"),
+        F.sum("amount").cast("decimal(28,2)").alias("_rev")))
+    calendar = (markets.withColumn("_end", days.agg(F.max("day").alias("d")).scalar())
+                .where(F.col("launch_date") <= F.col("_end"))
+                .select("market_id", F.explode(F.sequence("launch_date", "_end")).alias("day")))
+    before = Window.partitionBy("market_id").orderBy("day").rowsBetween(-ALERT_DAYS, -1)
+    filled = (calendar.join(days, ["market_id", "day"], "left")
+              .fillna(0, ["lines", "orders"])
+              .withColumn("_rev", F.coalesce("_rev", F.lit(0).cast("decimal(28,2)")))
+              .withColumn("_past", F.array_sort(F.collect_list("_rev").over(before))))
+    full = F.size("_past") == ALERT_DAYS
+    q1, q3 = F.get("_past", F.lit(6)), F.get("_past", F.lit(20))
+    margin = (q3 - q1) * F.lit(IQR_K)
+    fenced = filled.withColumns({"_low": F.when(full, q1 - margin), "_high": F.when(full, q3 + margin)})
+    return fenced.select(
+        "market_id", "day", "lines", "orders", F.col("_rev").cast("double").alias("revenue"),
+        F.col("_low").cast("double").alias("lower_bound"), F.col("_high").cast("double").alias("upper_bound"),
+        F.when(F.col("_rev") < F.col("_low"), "low").when(F.col("_rev") > F.col("_high"), "high")
+        .when(F.col("_low").isNotNull(), "none").alias("alert"))

@@ -91,7 +91,7 @@ def assign_line_id(lines: DataFrame) -> DataFrame:
 
 def build_mart(raw: DataFrame) -> DataFrame:
     """The 49-column mart: one row per mart line, keyed by line_id."""
-    lines = clean_lines(raw)
+    lines = assign_line_id(clean_lines(raw))  # numbered while a line has six columns
     order_rows = stage(mart_orders(lines))
     as_of = periods.as_of_date(order_rows)
     features = order_history_features(order_rows)
@@ -122,5 +122,4 @@ def build_mart(raw: DataFrame) -> DataFrame:
     joined = (dated.join(order_side, "transaction_id", "left")
               .join(ranks, "country", "left")
               .withColumn("global_avg_order_value", global_aov))
-    flagged = periods.ytd_line_flags(joined, as_of)
-    return assign_line_id(flagged).select(*MART_COLUMNS)
+    return periods.ytd_line_flags(joined, as_of).select(*MART_COLUMNS)

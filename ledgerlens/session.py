@@ -71,6 +71,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write a small derived table as Parquet and read it back.
+
+    The planner then knows the table's true size, so it broadcasts the table in
+    joins while it is small and not when it has grown.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once in the reliable checkpoint directory.
 

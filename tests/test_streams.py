@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens import jobs
 from ledgerlens.streaming import landing_streams as ls
 from tests.frames import normalized
 
@@ -54,7 +55,7 @@ def _all_rows(spark):
     return spark.createDataFrame([r for d in DELIVERIES for r in d], SCHEMA)
 
 
-JOBS = [ls.first_sightings, ls.first_purchases, ls.user_activity, ls.country_month_kpis]
+JOBS = [ls.first_sightings, ls.first_purchases, ls.user_activity, ls.country_month_kpis, ls.file_audits]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
@@ -92,3 +93,13 @@ def test_late_line_is_not_counted(spark, inbox):
     out = ls.country_month_kpis(ls.read_lines_stream(spark, inbox, "*.parquet"),
                                 tempfile.mkdtemp(prefix="state-"))
     assert out.where(F.col("year_month") == "2023-11").count() == 0
+
+
+@pytest.mark.parametrize("job", [jobs.stream_user_activity, jobs.ingest_file_audit], ids=lambda j: j.__name__)
+def test_public_jobs_resume_from_their_state(spark, inbox, job):
+    state = tempfile.mkdtemp(prefix="state-")
+    for i, rows in enumerate(DELIVERIES):
+        _write(spark, inbox, i, rows)
+        os.replace(os.path.join(inbox, f"d{i}.parquet"), os.path.join(inbox, f"purchase_lines-{i}.parquet"))
+        resumed = job(spark, inbox, state).collect()
+    assert normalized(resumed) == normalized(job(spark, inbox).collect())

@@ -11,7 +11,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import cleaning, customers, orders, periods, quartiles
+from ledgerlens.operators import cleaning, customers, orders, periods, quartiles, reports, revenue
 from ledgerlens.plans import core, mart
 
 LINES = [
@@ -133,3 +133,53 @@ def test_customer_segments(raw):
     assert got["2"] == (270.0, 2, 0, "Early Repeat", "0-7d", 0)
     assert got["3"] == (30.0, 1, 64, "New", "31-90d", 0)
     assert got["5"] == (60.0, 1, 90, "New", "31-90d", 0)
+
+
+def _rows(df, *columns):
+    return {tuple(None if v is None else round(v, 6) if isinstance(v, float) else v for v in r)
+            for r in df.select(*columns).collect()}
+
+
+def test_year_over_year_growth_and_segments(raw):
+    # Cut at 10 March: country A sold 140 in two orders, then 150 in one, then 180 in two.
+    # Country B only sold after that day.
+    yoy = periods.market_segmentation(periods.summary_yoy(core.clean_lines(raw)))
+    assert _rows(yoy, "country", "year", "revenue", "orders", "users", "revenue_growth", "orders_growth",
+                 "AOV_change", "market_segment") == {
+        ("A", 2024, 150.0, 1, 1, round(10 / 140, 6), -0.5, round(80 / 70, 6), "Healthy"),
+        ("A", 2025, 180.0, 2, 2, 0.2, 1.0, -0.4, "Volume-driven")}
+
+
+def test_growth_skips_missing_years_and_keeps_the_unnamed_country(spark):
+    line = lambda i, country, year, amount: (i, 1, country, dt.date(year, 1, 2), Decimal(amount), "card")
+    lines = spark.createDataFrame(
+        [line(1, "C", 2023, 100), line(2, "C", 2025, 50), line(3, None, 2024, 10), line(4, None, 2025, 10),
+         line(5, "D", 2022, 10), line(6, "D", 2024, 20)],
+        "transaction_id long, user_id long, country string, transaction_date date, amount decimal(18,2), payment_method string")
+    yoy = periods.market_segmentation(periods.summary_yoy(lines))
+    assert _rows(yoy, "country", "year", "revenue_growth", "market_segment") == {
+        ("C", 2025, -0.5, "At Risk"), (None, 2025, 0.0, "Other")}
+
+
+def test_monthly_summary(raw):
+    months = reports.summary_country_month(core.transactions_enriched(raw)).where("country = 'A'")
+    assert {
+        ("2023-01", 2, 1, 140.0, 70.0, 140.0, 0.5, 0.5), ("2024-02", 1, 1, 150.0, 150.0, 150.0, 1.0, 0.0),
+        ("2025-01", 1, 1, 60.0, 60.0, 60.0, 0.5, 1.0)} <= _rows(
+        months, "year_month", "orders", "users", "revenue", "AOV", "revenue_per_user", "returning_order_share",
+        "low_value_order_share")
+
+
+def test_customer_revenue_bridge(raw):
+    # 2024: customer 1 grew from 140 to 150.  2025: customer 1 left, customer 2 came
+    # back (their line of 11 March 2024 is after the cut), customer 3 is new.
+    bridge = revenue.customer_revenue_bridge(core.clean_lines(raw))
+    assert _rows(bridge, *bridge.columns) == {
+        ("A", 2024, 2023, 140.0, 0.0, 0.0, 10.0, 0.0, 0.0, 150.0, round(150 / 140, 6)),
+        ("A", 2025, 2024, 150.0, 60.0, 120.0, 0.0, 0.0, 150.0, 180.0, 0.0)}
+
+
+def test_refunds_lower_net_revenue(raw):
+    net = revenue.net_revenue_monthly(core.dedup_lines(raw))
+    assert _rows(net.where("refund_lines > 0"), *net.columns) == {("B", "2024-06", 0.0, 1, 5.0, -5.0, None, 1)}
+    assert net.agg(F.sum("gross_revenue")).first()[0] == 830.0

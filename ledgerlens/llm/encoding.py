@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -51,11 +51,16 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int], special: dict[str, int] | None = None) -> None:
         self.pieces = tiktoken.Encoding("pieces", pat_str=PRE_TOKEN.pattern, mergeable_ranks=ranks,
                                         special_tokens={})
-        self.whole = tiktoken.Encoding("whole", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+        self.ranks = ranks
         self.special = {text: np.array([i], "<i4").tobytes() for text, i in (special or {}).items()}
         self.split = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") \
             if special else None
 
+    @cached_property
+    def whole(self) -> tiktoken.Encoding:
+        """Encodes a pre-token as it is."""
+        return tiktoken.Encoding("whole", pat_str="(?s).+", mergeable_ranks=self.ranks, special_tokens={})
+
     def encode_part(self, part: str) -> list[int]:
         if len(part) <= 2 * PART_CHARS:
             return self.pieces.encode_ordinary(part)
@@ -176,8 +181,8 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         token = shared.value.__getitem__
         for batch in batches:
             column = batch["ids"]
-            starts, ids = column.offsets.to_pylist(), column.values.to_numpy().tolist()
-            decoded = [b"".join(map(token, ids[a:b])) for a, b in zip(starts, starts[1:])]
+            starts, ids = column.offsets.to_pylist(), column.values.to_numpy()
+            decoded = [b"".join(map(token, ids[a:b].tolist())) for a, b in zip(starts, starts[1:])]
             yield pa.record_batch([*batch.columns, pa.array(decoded, pa.binary())], [*others, "decoded"])
 
     kept = ", ".join(f"{name} {encoded.schema[name].dataType.simpleString()}" for name in others)

@@ -30,11 +30,16 @@ def deal(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFram
     return documents.withColumn("_block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")), n_blocks
 
 
-def cuts(keys: np.ndarray, n_buckets: int) -> np.ndarray:
-    """Where each bucket of the key space begins in sorted keys (plus the end)."""
-    width = 2**64 // n_buckets
-    edges = np.array([width * i for i in range(1, n_buckets)], np.uint64)
-    return np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
+def cuts(n_buckets: int, *sorted_keys: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The buckets of the key space that hold any of the keys, and where each begins in every array (plus the end).
+
+    A block writes no row for a bucket it has no key of, so the rows never
+    outnumber the keys, however many blocks and buckets there are.
+    """
+    width = np.uint64(2**64 // n_buckets if n_buckets > 1 else 2**64 - 1)
+    buckets = [np.minimum(keys // width, np.uint64(n_buckets - 1)).astype(np.int32) for keys in sorted_keys]
+    held = np.unique(np.concatenate(buckets))
+    return held, [np.append(np.searchsorted(of_keys, held), len(of_keys)) for of_keys in buckets]
 
 
 def shortened(keys: np.ndarray, n_buckets: int) -> np.ndarray:

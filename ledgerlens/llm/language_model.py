@@ -39,10 +39,11 @@ def training_size(documents: DataFrame, n_buckets: int) -> tuple[int, int]:
         for batch in batches:
             tokens, _ = tokens_of(batch["text"])
             keys = np.unique(tokens)
-            at = cuts(keys, n_buckets)
-            yield pa.record_batch([pa.array(np.arange(n_buckets, dtype=np.int32)),
-                                   binaries([keys[a:b] for a, b in zip(at, at[1:])]),
-                                   pa.array([len(tokens), *[0] * (n_buckets - 1)])], ["_bucket", "keys", "n"])
+            buckets, (at,) = cuts(n_buckets, keys)
+            n = np.zeros(len(buckets), np.int64)
+            n[:1] = len(tokens)
+            yield pa.record_batch([pa.array(buckets), binaries([keys[a:b] for a, b in zip(at, at[1:])]), pa.array(n)],
+                                  ["_bucket", "keys", "n"])
 
     def count(table: pa.Table) -> pa.Table:
         keys = np.concatenate([numbers(value, "u8") for value in table["keys"]])
@@ -100,16 +101,16 @@ def score_texts(documents: DataFrame, learns: Column) -> DataFrame:
     def count(table: pa.Table) -> pa.Table:
         tokens, first = tokens_of(table["text"])
         trains = np.repeat(~table["held_out"].to_numpy(), np.diff(first))
-        columns = {}
-        for name, keys in (("word", tokens), ("pair", pairs_of(tokens))):
-            known, which = np.unique(keys, return_inverse=True)
-            n = np.bincount(which, trains, len(known)).astype("u4")
-            at = cuts(known, n_blocks)
-            sent = shortened(known, n_blocks) if name == "pair" else known
-            columns |= {f"{name}s": binaries([sent[a:b] for a, b in zip(at, at[1:])]),
-                        f"{name}_counts": binaries([n[a:b] for a, b in zip(at, at[1:])])}
-        block = np.full(n_blocks, table["_block"][0].as_py(), np.int32)
-        return pa.table({"_block": block, "_bucket": np.arange(n_blocks, dtype=np.int32), **columns})
+        words, of_word = np.unique(tokens, return_inverse=True)
+        pairs, of_pair = np.unique(pairs_of(tokens), return_inverse=True)
+        buckets, (word_at, pair_at) = cuts(n_blocks, words, pairs)
+        columns = {
+            name: binaries([values[a:b] for a, b in zip(at, at[1:])]) for name, values, at in (
+                ("words", words, word_at), ("word_counts", np.bincount(of_word, trains, len(words)).astype("u4"), word_at),
+                ("pairs", shortened(pairs, n_blocks), pair_at),
+                ("pair_counts", np.bincount(of_pair, trains, len(pairs)).astype("u4"), pair_at))}
+        block = np.full(len(buckets), table["_block"][0].as_py(), np.int32)
+        return pa.table({"_block": block, "_bucket": buckets, **columns})
 
     def total(table: pa.Table) -> dict[str, list[np.ndarray]]:
         answers = {}

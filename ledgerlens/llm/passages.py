@@ -93,9 +93,8 @@ def remove_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame:
         known, low, which = lowest(keys, document)
         several = np.zeros(len(known), bool)
         several[which[document != low[which]]] = True
-        at = cuts(known, n_blocks)
-        return pa.table({"_block": np.full(n_blocks, table["_block"][0].as_py(), np.int32),
-                         "_bucket": np.arange(n_blocks, dtype=np.int32),
+        buckets, (at,) = cuts(n_blocks, known)
+        return pa.table({"_block": np.full(len(buckets), table["_block"][0].as_py(), np.int32), "_bucket": buckets,
                          **{name: binaries([values[a:b] for a, b in zip(at, at[1:])])
                             for name, values in (("keys", known), ("low", low), ("several", several))}})
 

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.llm import blocks
 from ledgerlens.llm.fingerprints import compare_with_edits, find_near
 from ledgerlens.llm.language import identify_language
 from ledgerlens.llm.language_model import score_texts
@@ -60,7 +61,9 @@ def test_block_tables_find_all_near_fingerprints(spark):
     assert found == {(a, b) for a in numbers for b in numbers if (a ^ b).bit_count() <= 3}
 
 
-def test_scores_use_all_training_documents(spark):
+@pytest.mark.parametrize("block_bytes", [1 << 23, 2000])
+def test_scores_use_all_training_documents(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(blocks.deal, "__defaults__", (block_bytes,))
     held_out = lambda i: i in (2, 8)
     counts = Counter(token for i, text in ROWS if not held_out(i) for token in [*words(folded(text)), None])
     total, kinds = sum(counts.values()), len(counts)

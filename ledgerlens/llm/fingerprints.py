@@ -71,6 +71,22 @@ def find_near(queries: DataFrame, index: DataFrame, radius: int = 3, blocks: int
             .where(F.col("distance") <= radius).distinct())
 
 
+def count_near(prints: DataFrame, is_query: Column, radius: int = 3) -> DataFrame:
+    """Append ``n_near``, how many rows have a fingerprint within ``radius`` bits of the row's own.
+
+    ``fingerprint`` holds 16 hex digits.  Rows for which ``is_query`` holds are
+    looked up among all rows, and count themselves; ``n_near`` is NULL for the others.
+    """
+    is_query = F.coalesce(is_query, F.lit(False))
+    number = F.conv("fingerprint", 16, -10).cast("long")
+    index = prints.groupBy(number.alias("fingerprint")).agg(F.count("*").alias("copies"))
+    queries = prints.where(is_query).withColumn("query", number)
+    near = (find_near(queries.select(F.col("query").alias("fingerprint")), index, radius)
+            .join(index, "fingerprint").groupBy("query").agg(F.sum("copies").alias("n_near")))
+    return (queries.join(near, "query").select(*prints.columns, "n_near")
+            .union(prints.where(~is_query).withColumn("n_near", F.lit(None).cast("long"))))
+
+
 def compare_with_edits(documents: DataFrame) -> DataFrame:
     """Fingerprint each text, and an edit that ends like the next document begins.
 

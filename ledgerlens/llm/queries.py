@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import stage
 from .encoding import decode, encode, read_ranks
-from .fingerprints import compare_with_edits
+from .fingerprints import compare_with_edits, count_near
 from .language import identify_language
 from .language_model import score_texts
 from .lines import drop_shared_lines
@@ -85,8 +86,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of each document and of an edited copy, and how alike they are."""
-    return compare_with_edits(read_documents(spark, data_dir))
+    """Fingerprints of each document and of an edited copy, and how alike they are.
+
+    For every hundredth doc_id, ``n_near`` says how many documents lie within 3 bits.
+    """
+    compared = stage(compare_with_edits(read_documents(spark, data_dir)))
+    return count_near(compared, F.col("doc_id") % 100 == 0)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import blocks
-from ledgerlens.llm.fingerprints import compare_with_edits, find_near
+from ledgerlens.llm.fingerprints import compare_with_edits, count_near, find_near
 from ledgerlens.llm.language import identify_language
 from ledgerlens.llm.language_model import score_texts
 from ledgerlens.llm.quality import judge_quality, keep_good
@@ -61,6 +61,16 @@ def test_block_tables_find_all_near_fingerprints(spark):
     assert found == {(a, b) for a in numbers for b in numbers if (a ^ b).bit_count() <= 3}
 
 
+def test_near_fingerprints_are_counted_with_their_copies(spark):
+    prints = [0, 0, 0, 7, 15, (1 << 64) - 1, (1 << 64) - 2, 1 << 63, 0]
+    ids = [1, 2, 3, 4, 5, 6, 7, 8, None]
+    table = spark.createDataFrame([(i, f"{n:016x}") for i, n in zip(ids, prints)], "doc_id long, fingerprint string")
+    found = count_near(table, F.col("doc_id") % 2 == 0).collect()
+    expected = {i: sum((n ^ m).bit_count() <= 3 for m in prints) if i and i % 2 == 0 else None for i, n in zip(ids, prints)}
+    assert {r.doc_id: r.n_near for r in found} == expected and len(found) == len(ids)
+    assert count_near(table.limit(0), F.lit(True)).count() == 0
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 23, 2000])
 def test_scores_use_all_training_documents(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(blocks.deal, "__defaults__", (block_bytes,))

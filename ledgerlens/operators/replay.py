@@ -4,8 +4,8 @@ Both replays avoid copying the line table once per month end.  The YoY
 backfill reduces lines to per-(group, year, month-day) totals and to each
 order's and customer's first month-day of the year, so that every month end
 only needs cumulative sums over tables bounded by the calendar.  The
-lifecycle replay works on one row per customer and active month and expands
-each customer's state over the months until their next purchase.
+lifecycle replay works on one row per customer and active month; the months
+between two purchases are listed for counts of customers, not for each one.
 """
 
 from __future__ import annotations
@@ -31,6 +31,11 @@ def _month_ends(start: Column, stop: Column) -> Column:
     return F.transform(months, lambda m: F.last_day(m))
 
 
+def _months_later(month_end: str, months: int) -> Column:
+    """The month end so many months after (or before) another."""
+    return F.last_day(F.add_months(month_end, months))
+
+
 def yoy_as_of_backfill(lines: DataFrame, first_month_end: str = BACKFILL_FIRST_MONTH_END,
                        group_col: str = "country") -> DataFrame:
     """The YoY market segmentation recomputed as of each month end.
@@ -111,23 +116,31 @@ def lifecycle_transitions_monthly(orders: DataFrame, as_of: DataFrame) -> DataFr
     w = Window.partitionBy("user_id").orderBy("_m")
     states = (monthly
               .withColumn("_k_cum", F.sum("_k").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("_next", F.lead("_m").over(w))
-              .withColumn("_is_first", F.row_number().over(w) == 1)
+              .withColumns({"_next": F.lead("_m").over(w), "_next_last": F.lead("_last").over(w),
+                            "_next_k": F.lead("_k_cum").over(w), "_is_first": F.row_number().over(w) == 1})
               .withColumns({"_first_e": first_e, "_final_e": final_e}))
-    until = F.coalesce(F.last_day(F.add_months(F.col("_next"), -1)), F.col("_final_e"))
-    per_month = states.select(
-        "user_id", "_k_cum", "_last", "_final_e", "_first_e", "_is_first", "_m",
-        F.explode(_month_ends(F.col("_m"), until)).alias("month_end"))
-    stage = labels.lifecycle_stage(F.datediff("month_end", "_last"), F.col("_k_cum"))
-    per_month = per_month.withColumn("_stage", stage)
-    wu = Window.partitionBy("user_id").orderBy("month_end")
-    moves = (per_month.withColumn("to_stage", F.lead("_stage").over(wu))
-             .where(F.col("month_end") < F.col("_final_e"))
-             .select("month_end", F.col("_stage").alias("from_stage"), "to_stage"))
-    arrivals = (per_month.where(F.col("_is_first") & (F.col("month_end") == F.col("_m"))
-                                & (F.col("_m") > F.col("_first_e")))
-                .select(F.last_day(F.add_months("_m", -1)).alias("month_end"),
-                        F.lit("None").alias("from_stage"), F.col("_stage").alias("to_stage")))
-    return (moves.unionByName(arrivals)
-            .groupBy("month_end", "from_stage", "to_stage")
-            .agg(F.count(F.lit(1)).alias("users")))
+    states = states.withColumn("_until", F.coalesce(_months_later("_next", -1), "_final_e"))
+
+    def stage(month_end: Column | str, last: str = "_last", orders: str = "_k_cum") -> Column:
+        return labels.lifecycle_stage(F.datediff(month_end, last), F.col(orders))
+
+    def moves(rows: DataFrame, month_end: Column | str, from_stage: Column, to_stage: Column,
+              users: Column) -> DataFrame:
+        return (rows.select(F.col(month_end).alias("month_end") if isinstance(month_end, str)
+                            else month_end.alias("month_end"),
+                            from_stage.alias("from_stage"), to_stage.alias("to_stage"), users.alias("users"))
+                .groupBy("month_end", "from_stage", "to_stage").agg(F.sum("users").alias("users")))
+
+    one = F.lit(1).cast("long")
+    arriving = moves(states.where(F.col("_is_first") & (F.col("_m") > F.col("_first_e"))),
+                     _months_later("_m", -1), F.lit("None"), stage("_m"), one)
+    buying = moves(states.where(F.col("_next").isNotNull()), "_until", stage("_until"),
+                   stage("_next", "_next_last", "_next_k"), one)
+    # Months without a purchase: customers alike are counted before the months are listed.
+    idle = (states.where(F.col("_m") < F.col("_until")).groupBy("_m", "_until", "_last", "_k_cum")
+            .agg(F.count(F.lit(1)).alias("_users"))
+            .select("_last", "_k_cum", "_users",
+                    F.explode(_month_ends(F.col("_m"), _months_later("_until", -1))).alias("_end")))
+    waiting = moves(idle, "_end", stage("_end"), stage(_months_later("_end", 1)), F.col("_users"))
+    return (arriving.unionByName(buying).unionByName(waiting)
+            .groupBy("month_end", "from_stage", "to_stage").agg(F.sum("users").alias("users")))

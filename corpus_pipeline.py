@@ -52,7 +52,7 @@ def passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place all tokens in sequences of 2,048."""
+    """Place all tokens in sequences of 2,048: a row per piece, with its ids."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return pack(token_pieces(docs, tokenizer, WINDOW_TOKENS), WINDOW_TOKENS)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,18 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.positions import number_rows
-from ..session import stage
-from .encoding import ranks_of_tokenizer, shared_encoder
+from ..session import store
+from .encoding import id_lists, ranks_of_tokenizer, shared_encoder
 
 END_ID = 1
+DOCUMENTS_AT_ONCE = 500  # whose ids a task holds together
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     """Tokenise whole texts and cut them every ``capacity`` ids.
 
     A document is its ids and then id 1.  Returns per piece: doc_id, start (ids
-    before it), length, ids_crc32 (of its little-endian 32-bit ids) and
-    doc_tokens.  NULL and empty texts are the end id alone.
+    before it), length, ids and doc_tokens.  NULL and empty texts are the end id
+    alone.
     """
     shared = documents.sparkSession.sparkContext.broadcast(ranks_of_tokenizer(tokenizer))
     end = np.array([END_ID], "<i4").tobytes()
@@ -30,18 +30,20 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int) -> DataFra
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(shared)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encoder.encode(text.as_py() or "") + end
-                size = len(ids) // 4
-                rows += [(doc_id, start, min(capacity, size - start),
-                          zlib.crc32(ids[4 * start:4 * (start + capacity)]), size)
-                         for start in range(0, size, capacity)]
-            yield pa.record_batch([pa.array(column, pa.int64()) for column in (zip(*rows) if rows else [[]] * 5)],
-                                  ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+            for first in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
+                part, rows, pieces = batch.slice(first, DOCUMENTS_AT_ONCE), [], []
+                for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"]):
+                    ids = encoder.encode(text.as_py() or "") + end
+                    size = len(ids) // 4
+                    for start in range(0, size, capacity):
+                        rows.append((doc_id, start, min(capacity, size - start), size))
+                        pieces.append(ids[4 * start:4 * (start + capacity)])
+                doc_ids, starts, lengths, sizes = (pa.array(column, pa.int64()) for column in zip(*rows))
+                yield pa.record_batch([doc_ids, starts, lengths, id_lists(pieces), sizes],
+                                      ["doc_id", "start", "length", "ids", "doc_tokens"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
+        cut, "doc_id long, start long, length long, ids array<int>, doc_tokens long")
 
 
 def fullest_window(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -95,9 +97,12 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     with minimum slack is found over and over; a window repeats while its
     lengths last, so the plan is small however many pieces there are.  Pieces
     are numbered by length with a range sort, and a piece's number tells its
-    window.  Repeated rows are packed each on its own; an empty table gives none.
+    window.  Their ``ids`` stay out of the sort and join the places at the end.
+    Repeated rows are packed each on its own; an empty table gives none.
     """
-    pieces = stage(pieces)  # counted, sampled and sorted below
+    names = pieces.columns
+    # Parquet, so that planning reads the other columns without the ids.
+    pieces = store(pieces.withColumn("_piece", F.monotonically_increasing_id()), "pieces")
     histogram = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     place = {}  # number of the first unplaced piece of each length
     number = 0
@@ -112,16 +117,16 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             offset += copies * length
         window += times
     runs = np.array(sorted(runs), np.int64).reshape(-1, 5)
-    names = pieces.columns
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             position = batch["position"].to_numpy() - 1
             first, window, copies, offset, length = runs[np.searchsorted(runs[:, 0], position, "right") - 1].T
             nth = position - first
-            yield pa.record_batch([*(batch[name] for name in names), pa.array(window + nth // copies),
-                                   pa.array(offset + nth % copies * length)], [*names, "sequence_id", "offset"])
+            yield pa.record_batch([batch["_piece"], pa.array(window + nth // copies),
+                                   pa.array(offset + nth % copies * length)], ["_piece", "sequence_id", "offset"])
 
-    numbered = number_rows(pieces, [F.desc("length"), *(name for name in names if name != "length")], "position")
-    kept = ", ".join(f"{name} {pieces.schema[name].dataType.simpleString()}" for name in names)
-    return numbered.select(*names, "position").mapInArrow(assign, f"{kept}, sequence_id long, offset long")
+    others = [name for name in names if name not in ("length", "ids")]
+    numbered = number_rows(pieces.select("length", *others, "_piece"), [F.desc("length"), *others, "_piece"], "position")
+    places = numbered.select("_piece", "position").mapInArrow(assign, "_piece long, sequence_id long, offset long")
+    return pieces.join(places, "_piece").select(*names, "sequence_id", "offset")

@@ -7,9 +7,12 @@ returns one row per document (packing: per piece).
 from __future__ import annotations
 
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from ..session import stage
 from .encoding import decode, encode, read_ranks
@@ -51,10 +54,18 @@ def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+@F.arrow_udf(LongType())
+def ids_crc32(ids: pa.Array) -> pa.Array:
+    """Checksum of each list's ids as little-endian 32-bit numbers."""
+    starts, values = ids.offsets.to_pylist(), ids.values.to_numpy().astype("<i4", copy=False)
+    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(starts, starts[1:])], pa.int64())
+
+
 def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's pieces with their places in sequences of 2,048 tokens."""
+    """Each document's pieces, with digests of their ids and their places in sequences of 2,048 tokens."""
     pieces = token_pieces(read_documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"), WINDOW_TOKENS)
-    return pack(pieces, WINDOW_TOKENS)
+    return pack(pieces, WINDOW_TOKENS).select(
+        "doc_id", "start", "length", ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,11 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerlens.llm.bpe import PRE_TOKEN
 from ledgerlens.llm.encoding import Encoder, decode, encode, read_ranks
 from ledgerlens.llm.packing import fullest_window, pack, plan_windows, token_pieces
+from ledgerlens.llm.queries import packed_windows
 from ledgerlens.llm.token_counts import count_tokens
 from tests.llm.rows import ROWS, documents, order
 
@@ -49,9 +51,9 @@ def test_pieces_hold_each_id_once_and_fill_windows_without_gaps(spark, tokenizer
     expected = []
     for i, ids in expected_ids:
         ids = [*ids, 1]
-        expected += [(i, start, len(ids[start:start + 256]), zlib.crc32(np.array(ids[start:start + 256], "<u4").tobytes()), len(ids))
+        expected += [(i, start, len(ids[start:start + 256]), ids[start:start + 256], len(ids))
                      for start in range(0, len(ids), 256)]
-    assert sorted((order(r.doc_id), r.start, r.length, r.ids_crc32, r.doc_tokens) for r in found) == sorted(expected)
+    assert sorted((order(r.doc_id), r.start, r.length, r.ids, r.doc_tokens) for r in found) == sorted(expected)
     windows = defaultdict(list)
     for r in found:
         windows[r.sequence_id].append((r.offset, r.length))
@@ -62,6 +64,17 @@ def test_pieces_hold_each_id_once_and_fill_windows_without_gaps(spark, tokenizer
     assert pack(token_pieces(documents(spark, []), tokenizer_path, 256), 256).count() == 0
 
 
+def test_sequences_hold_the_ids_that_the_digests_are_of(spark, expected_ids, tmp_path):
+    documents(spark).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = sorted((i, start, [*ids, 1][start:start + 2048]) for i, ids in expected_ids for start in range(0, len(ids) + 1, 2048))
+    packed = corpus_pipeline.packing(spark, documents(spark), str(tmp_path)).collect()
+    assert sorted((order(r.doc_id), r.start, r.ids) for r in packed) == expected
+    digests = packed_windows(spark, str(tmp_path))
+    assert digests.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    assert sorted((order(r.doc_id), r.start, r.length, r.ids_crc32) for r in digests.collect()) == \
+        sorted((i, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())) for i, start, ids in expected)
+
+
 def test_a_million_spaces_are_encoded():
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     ids = np.frombuffer(Encoder(ranks).encode("a" + " " * 1_200_000 + "b c"), "<i4").tolist()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import compress
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ from .blocks import binaries, by_block, combine, cuts, deal, numbers
 from .texts import BYTE_CODES, chunks, span_hashes, windows
 
 LAST = np.iinfo(np.int64).max  # stands for a NULL doc_id
+WORD = re.compile(rb"[^ \t-\r]+")
 
 
 def window_lengths(size: int) -> list[int]:
@@ -70,12 +71,26 @@ def contains(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
 
 
+def without_words(text: str, keep: np.ndarray) -> str:
+    """Cut each run of words that aren't kept out of a text, with one space after it; the rest stays as it is."""
+    data = text.encode()
+    spans = [match.span() for match in WORD.finditer(data)]
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], keep, [True]])))
+    parts, at = [], 0
+    for first, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
+        parts.append(data[at:spans[first][0]])
+        at = spans[end - 1][1]
+        at += data[at:at + 1] == b" "
+    return b"".join([*parts, data[at:]]).decode()
+
+
 def remove_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame:
     """Remove every word in a window of ``size`` words that an earlier document holds.
 
-    Earlier means a smaller doc_id.  ``text`` becomes the kept words joined by
-    one space; ``n_words`` (before) and ``n_removed`` are appended, and the other
-    columns stay.
+    Earlier means a smaller doc_id.  The passages are cut out of ``text``, whose
+    other words keep their line breaks and indentation; texts that lose no word
+    stay as they are.  ``n_words`` (before) and ``n_removed`` are appended, and
+    the other columns stay.
 
     Windows are looked for at doubling lengths.  The first level compares only
     the anchor of each window, half as long; what no two documents share goes no
@@ -138,10 +153,10 @@ def remove_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame:
         np.add.at(edges, gone, 1)
         np.add.at(edges, np.minimum(gone + size, len(words.keys)), -1)
         keep = np.cumsum(edges)[:-1] == 0
-        kept = [b" ".join(compress((text.as_py() or "").encode().split(), keep[a:b].tolist())).decode()
-                for text, a, b in zip(table["text"], words.first, words.first[1:])]
         n_words = np.diff(words.first)
         n_kept = np.diff(np.concatenate([[0], np.cumsum(keep)])[words.first])
+        kept = [without_words(text.as_py(), keep[a:b]) if cut else text.as_py()
+                for text, a, b, cut in zip(table["text"], words.first, words.first[1:], n_kept < n_words)]
         return pa.table({name: pa.array(kept, pa.string()) if name == "text" else table[name] for name in columns}
                         | {"n_words": n_words, "n_removed": n_words - n_kept})
 

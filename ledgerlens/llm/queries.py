@@ -106,6 +106,10 @@ def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document loses because an earlier one has the passage, and a digest of the rest."""
+    """How many words each document loses because an earlier one has the passage, and a digest of the rest.
+
+    The digest is of the kept words joined by one space.
+    """
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "))
     return remove_repeated_passages(read_documents(spark, data_dir)).select(
-        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+        "doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

@@ -1,5 +1,6 @@
 """Line, passage and near-duplicate removal against brute force."""
 
+import hashlib
 from collections import defaultdict
 
 import pytest
@@ -9,7 +10,8 @@ from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.lines import drop_shared_lines
 from ledgerlens.llm.near_duplicates import group_near_duplicates, links_within
 from ledgerlens.llm.passages import remove_repeated_passages
-from tests.llm.rows import LATE, ROWS, documents, folded, order, words
+from ledgerlens.llm.queries import repeated_passages
+from tests.llm.rows import LATE, PASSAGE, ROWS, documents, folded, order, words
 
 
 def test_shared_lines_stay_in_the_last_document_only(spark):
@@ -46,10 +48,22 @@ def test_passages_of_earlier_documents_go(spark, size, monkeypatch):
                 keep[k:k + size] = [False] * size
         expected.append((order(i), len(w), len(w) - sum(keep), " ".join(x for x, y in zip(w, keep) if y)))
     found = remove_repeated_passages(documents(spark), size).collect()
-    assert sorted((order(r.doc_id), r.n_words, r.n_removed, r.text) for r in found) == sorted(expected)
+    assert sorted((order(r.doc_id), r.n_words, r.n_removed, " ".join(words(r.text))) for r in found) == sorted(expected)
+    untouched = [(order(r.doc_id), r.text or "") for r in found if not r.n_removed]
+    assert len(untouched) > 10 and set(untouched) <= {(order(i), text or "") for i, text in ROWS}
     assert remove_repeated_passages(documents(spark, []), size).count() == 0
 
 
+def test_cut_passages_leave_the_layout_of_the_rest(spark, tmp_path):
+    lines = PASSAGE.replace(" ", "\n\t")
+    rows = [(1, PASSAGE), (2, f"Ünï:\n\n    - a\tb {lines} c  d\n{PASSAGE}\n    - e\n"), (3, "def f():\n    return  1\n"), (4, None)]
+    expected = {1: PASSAGE, 2: "Ünï:\n\n    - a\tb c  d\n\n    - e\n", 3: rows[2][1], 4: None}
+    assert {r.doc_id: r.text for r in remove_repeated_passages(documents(spark, rows)).collect()} == expected
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    assert {r.doc_id: r.kept_sha256 for r in repeated_passages(spark, str(tmp_path)).collect()} == \
+        {i: hashlib.sha256(" ".join(words(text)).encode()).hexdigest() for i, text in expected.items()}
+
+
 def test_near_duplicates_fall_into_components(spark):
     base = [f"b{i}" for i in range(60)]
     rows = [*ROWS, *((100 - k, " ".join(base[k:] + [f"n{j}" for j in range(k)])) for k in range(0, 40, 4))]

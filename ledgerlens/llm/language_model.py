@@ -61,8 +61,9 @@ class Automaton:
     The arc for a known pair has PAIR_WEIGHT of the pair's share among what
     followed its first token, and the rest of the root's probability.  Any other
     token takes the failure arc, which costs the rest's weight, and then the
-    root's arc: its discounted share of all tokens, or for unknown tokens what
-    the discounts left over.
+    root's arc: its discounted share of all tokens.  What the discounts left over
+    is for unknown tokens, taken to be as many as the known ones and one more,
+    each of which gets an equal share.
     """
 
     def __init__(self, n_tokens: int, n_distinct: int) -> None:
@@ -75,7 +76,8 @@ class Automaton:
         """
         if not self.n_tokens:
             return np.zeros(len(seen))
-        root = np.where(seen > 0, seen - DISCOUNT, DISCOUNT * self.n_distinct) / self.n_tokens
+        unknown = DISCOUNT * self.n_distinct / (self.n_distinct + 1)
+        root = np.where(seen > 0, seen - DISCOUNT, unknown) / self.n_tokens
         state = np.concatenate([seen[-1:], seen[:-1]])  # a text's first token follows an end
         arc = PAIR_WEIGHT * pair_seen / np.maximum(state, 1)
         return np.log10(np.where(state > 0, arc + (1 - PAIR_WEIGHT) * root, root))

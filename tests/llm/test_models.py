@@ -15,7 +15,7 @@ from ledgerlens.llm.language import identify_language
 from ledgerlens.llm.language_model import score_texts
 from ledgerlens.llm.quality import judge_quality, keep_good
 from ledgerlens.llm.texts import read_documents
-from tests.llm.rows import ROWS, documents, folded, order, words
+from tests.llm.rows import PASSAGE, ROWS, documents, folded, order, words
 
 
 def quality_counts(text):
@@ -89,6 +89,13 @@ def test_scores_use_all_training_documents(spark, monkeypatch, block_bytes):
     assert score_texts(documents(spark, []), F.lit(True)).count() == 0
 
 
+def test_unknown_words_score_below_known_ones(spark):
+    rows = [*ROWS, (20, PASSAGE), (21, " ".join(f"unheard{i}" for i in range(13)))]
+    found = {r.doc_id: r for r in score_texts(documents(spark, rows), F.col("doc_id") < 20).collect()}
+    assert found[20].n_tokens == found[21].n_tokens and found[21].n_known == 1
+    assert found[21].score < found[20].score
+
+
 def test_held_out_texts_score_above_single_words(spark, sample_dir):
     scores = score_texts(read_documents(spark, sample_dir), F.col("doc_id") % 10 != 0).where("held_out")
     base, score = scores.agg(F.sum("base_score"), F.sum("score")).first()

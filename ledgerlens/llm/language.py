@@ -58,7 +58,8 @@ class ContextTrees:
     the shortest to 256 equally likely bytes.  A context with n bytes of t kinds
     escapes with probability t / (n + t).  As the statistics are frozen, the code
     length of a byte depends on itself and the two before it, so all lengths fit
-    one table over the bytes that occur.
+    one table over the bytes that occur.  A text's first byte has no context and
+    its second one byte of it; their lengths have smaller tables.
     """
 
     def __init__(self, rows: list) -> None:
@@ -69,30 +70,34 @@ class ContextTrees:
         self.code = np.full(256, len(seen), np.int32)  # the last code is any other byte
         self.code[seen] = np.arange(len(seen))
         self.size = size = len(seen) + 1
-        self.bits = np.empty((len(self.languages), size ** 3), np.float32)
+        self.first, self.second, self.bits = (np.empty((len(self.languages), size ** k), np.float32) for k in (1, 2, 3))
         for i in range(len(self.languages)):
             own = grams[grams[:, 0] == i]
             n = np.zeros((size,) * 3)
             n[self.code[own[:, 1] >> 16], self.code[own[:, 1] >> 8 & 255], self.code[own[:, 1] & 255]] = own[:, 2]
             p = np.full(size, 1 / 256)
-            for counts in (n.sum((0, 1)), n.sum(0), n):
+            for counts, bits in ((n.sum((0, 1)), self.first), (n.sum(0), self.second), (n, self.bits)):
                 total, kinds = counts.sum(-1, keepdims=True), (counts > 0).sum(-1, keepdims=True)
                 known = np.maximum(total + kinds, 1)
                 escape = np.where(total > 0, kinds / known, 1.0)
                 p = np.where(counts > 0, counts / known, escape * p)
-            self.bits[i] = -np.log2(p).reshape(-1)
+                bits[i] = -np.log2(p).reshape(-1)
 
     def code_lengths(self, texts) -> np.ndarray:
-        """Bits that each language's tree needs for each text, from its third byte on."""
+        """Bits that each language's tree needs for each text."""
         data = self.code[texts.data]
         grams = (data[:-2] * self.size + data[1:-1]) * self.size + data[2:]
         # The two grams that reach into the next text are not part of either.
         last = np.maximum(texts.offsets[1:] - 2, texts.offsets[:-1])
+        sizes, begin = np.diff(texts.offsets), texts.offsets[:-1]
+        one, two = begin[sizes > 0], begin[sizes > 1]
         out = np.empty((len(self.languages), len(texts)))
         for i, bits in enumerate(self.bits):
             total = np.concatenate([[0], np.cumsum(bits[grams], dtype=np.float64), [0, 0]])
             total[len(grams) + 1:] = total[len(grams)]
-            out[i] = total[last] - total[texts.offsets[:-1]]
+            out[i] = total[last] - total[begin]
+            out[i, sizes > 0] += self.first[i, data[one]]
+            out[i, sizes > 1] += self.second[i, data[two] * self.size + data[two + 1]]
         return out
 
 

@@ -110,3 +110,10 @@ def test_languages_of_held_out_documents(spark, sample_dir):
         [(1, None, "en"), (2, "12 3", "en"), (3, "the", None)], "doc_id long, text string, lang string"))
     assert {r.doc_id: r.lang_pred for r in identify_language(odd, F.lit(True)).collect()} == {1: "und", 2: "und", 3: "en"}
     assert identify_language(odd.limit(0), F.lit(True)).count() == 0
+
+
+def test_languages_of_texts_of_one_and_two_bytes(spark):
+    rows = [(1, "an ant and a banana", "aa"), (2, "zu zig zag, zoo", "bb"), (3, "z", None), (4, "zo", None), (5, "a", None), (6, "", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in identify_language(table, F.lit(True)).collect()}
+    assert found == {1: "aa", 2: "bb", 3: "bb", 4: "bb", 5: "aa", 6: "und"}

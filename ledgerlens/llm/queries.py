@@ -24,6 +24,7 @@ from .near_duplicates import group_near_duplicates
 from .packing import pack, token_pieces
 from .passages import remove_repeated_passages
 from .quality import judge_quality
+from .runs import collapse_runs
 from .texts import read_documents
 from .token_counts import count_tokens
 
@@ -105,11 +106,28 @@ def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_near(compared, F.col("doc_id") % 100 == 0)
 
 
+def words_sha256() -> Column:
+    """Digest of a text's words joined by one space."""
+    return F.sha2(F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " ")), 256)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document loses because an earlier one has the passage, and a digest of the rest.
+    """How many words each document loses because an earlier one has the passage, and a digest of the rest."""
+    return remove_repeated_passages(read_documents(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", words_sha256().alias("kept_sha256"))
 
-    The digest is of the kept words joined by one space.
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """Each document's periodic runs: how many, the longest, and digests of all and of the text without repeats.
+
+    Of runs with the same length, the first to start and then the one with the
+    least period counts as the longest.
     """
-    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "))
-    return remove_repeated_passages(read_documents(spark, data_dir)).select(
-        "doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(
+        run["length"].alias("length"), (-run["start"]).alias("start"), (-run["period"]).alias("period"))))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return (collapse_runs(documents.select("doc_id", "text")).withColumn("longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+                    "longest.length", (-F.col("longest.period")).alias("period"),
+                    F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), words_sha256().alias("collapsed_sha256")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from ..session import stage
+from .benchmarks import mark_benchmark_words
 from .encoding import decode, encode, read_ranks
 from .fingerprints import compare_with_edits, count_near
 from .language import identify_language
@@ -27,6 +28,7 @@ from .quality import judge_quality
 from .runs import collapse_runs
 from .texts import read_documents
 from .token_counts import count_tokens
+from .whitening import fit_whitening, identity_error, whiten
 
 WINDOW_TOKENS = 2048
 
@@ -131,3 +133,30 @@ def run_report(documents: DataFrame) -> DataFrame:
                     "longest.length", (-F.col("longest.period")).alias("period"),
                     F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
                     F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), words_sha256().alias("collapsed_sha256")))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document belong to passages of ten words of benchmark items, and of which."""
+    benchmark = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
+    return mark_benchmark_words(read_documents(spark, data_dir), benchmark).select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def whitening_report(vectors: DataFrame) -> DataFrame:
+    """Each whole-number vector's whitened coordinates along up to 32 components, a row for each.
+
+    ``deviation`` is the squared distance from the mean times n squared, which is a
+    whole number (NULL beyond 64 bits).  ``explained`` is the component's share of all
+    variance, and ``identity_error`` tells how far the covariance of all coordinates is from
+    the identity.
+    """
+    fitted = fit_whitening(vectors)
+    whitened = whiten(vectors, fitted)
+    shares = F.array(*[F.lit(float(share)) for share in fitted.variances / (fitted.total_variance or 1)]).cast("array<double>")
+    sums = F.array(*[F.lit(int(total)).cast("long") for total in fitted.sums]).cast("array<long>")
+    distances = F.zip_with("embedding", sums, lambda x, total: F.lit(fitted.n) * x - total)
+    deviation = F.aggregate(distances, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    return (whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("position", "whitened"))
+            .select("vec_id", (F.col("position") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation",
+                    "whitened", F.get(shares, "position").alias("explained"), F.lit(identity_error(whitened)).alias("identity_error")))

@@ -41,6 +41,14 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
 
+def unused(name: str, columns: list[str]) -> str:
+    """The name, with underscores added until no column has it."""
+    taken = {column.lower() for column in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def text_bytes(documents: DataFrame) -> int:
     """UTF-8 bytes in the ``text`` column."""
     return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0

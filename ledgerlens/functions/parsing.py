@@ -26,8 +26,6 @@ DATE_TEXT = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
 MONEY_SCALE = 2
 MONEY_TYPE = "decimal(18,2)"
-# Wide enough to hold every decimal(18,2) value before rounding.
-_WIDE_DECIMAL = "decimal(38,20)"
 
 
 def parse_int64(text: Column) -> Column:
@@ -46,9 +44,7 @@ def parse_amount(text: Column, scale: int = MONEY_SCALE) -> Column:
     NaN, Infinity, decimal commas, currency signs and words are rejected.
     """
     t = F.trim(text)
-    wide = t.try_cast(_WIDE_DECIMAL)
-    return F.when(t.rlike(DECIMAL_TEXT),
-                  F.round(wide, scale).try_cast(f"decimal(18,{scale})"))
+    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(f"decimal(18,{scale})"))
 
 
 def parse_date_text(text: Column) -> Column:

@@ -482,12 +482,14 @@ def validate_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Stores the good lines, the rejected ones with their reason, and the count of
     each reason as tables ``valid_raw_lines``, ``quarantined_raw_lines`` and
-    ``raw_line_verdicts``.
+    ``raw_line_verdicts``.  The first two hold customer ids, so each run replaces
+    them and leaves no earlier version.
     """
     from .operators import quality
+    from .sources.sinks import replace_table
     judged = stage(quality.validate_raw_lines(_raw(spark, data_dir)))
-    good = materialize_table(judged.where("reason = 'ok'").drop("reason"), "valid_raw_lines")
-    rejected = materialize_table(judged.where("reason <> 'ok'"), "quarantined_raw_lines")
+    good = replace_table(judged.where("reason = 'ok'").drop("reason"), "valid_raw_lines")
+    rejected = replace_table(judged.where("reason <> 'ok'"), "quarantined_raw_lines")
     materialize_table(judged.groupBy("reason").agg(F.count(F.lit(1)).alias("lines")), "raw_line_verdicts")
     return good.withColumn("reason", F.lit("ok")).unionByName(rejected)
 
@@ -601,7 +603,7 @@ def _stream_state(spark: SparkSession, name: str) -> str:
 
 def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from .streaming.landing_streams import read_lines_stream
-    return read_lines_stream(spark, data_dir, "purchase_lines*.parquet")
+    return read_lines_stream(spark, f"{data_dir.rstrip('/')}/purchase_lines*.parquet")
 
 
 def stream_dedup_lines(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -705,12 +707,12 @@ def publish_raw_sample(spark: SparkSession, data_dir: str, fraction: float = 0.0
 def anonymize_lapsed_customers(spark: SparkSession, data_dir: str, idle_days: int = 730) -> DataFrame:
     """Store the raw lines without the ids of customers not seen for two years.
 
-    Table ``retained_raw_lines`` is overwritten, which drops its earlier files
-    and the removed ids in them.
+    Table ``retained_raw_lines`` is replaced in place, so no earlier version keeps
+    the removed ids.
     """
     from .operators import sharing
-    sharing.remove_lapsed_ids(_raw(spark, data_dir), idle_days).write.mode("overwrite").saveAsTable("retained_raw_lines")
-    return spark.table("retained_raw_lines")
+    from .sources.sinks import replace_table
+    return replace_table(sharing.remove_lapsed_ids(_raw(spark, data_dir), idle_days), "retained_raw_lines")
 
 
 # --- incremental maintenance -------------------------------------------------------

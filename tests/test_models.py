@@ -42,3 +42,11 @@ def test_forecast_extends_a_straight_line_past_the_unfinished_month(spark):
              for r in models.monthly_revenue_forecast(monthly, as_of).collect()}
     assert found == {**{("A", f"2023-{9 + k:02}"): (pytest.approx(300 + 10 * k), pytest.approx(2)) for k in range(3)},
                      **{("B", f"2023-{9 + k:02}"): (5.0, 1.0) for k in range(3)}}
+
+
+@pytest.mark.parametrize("job", [jobs.churn_propensity, jobs.rfm_customer_clusters, jobs.customer_value_forecast, jobs.monthly_revenue_forecast],
+                         ids=lambda job: job.__name__)
+def test_without_lines_there_is_nothing_to_learn(spark, sample_dir, tmp_path, job):
+    spark.read.parquet(f"{sample_dir}/purchase_lines.parquet").limit(0).write.parquet(f"{tmp_path}/purchase_lines.parquet")
+    empty = job(spark, str(tmp_path))
+    assert empty.count() == 0 and empty.dtypes == job(spark, sample_dir).dtypes

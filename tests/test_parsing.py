@@ -15,7 +15,9 @@ INTS = [("42", 42), (" 0042 ", 42), ("+7", 7), ("-3", -3), ("9223372036854775807
 AMOUNTS = [("10.10", "10.10"), (" 10.10 ", "10.10"), ("12.345", "12.35"), ("-0.005", "-0.01"),
            ("0.004", "0.00"), ("1e3", "1000.00"), ("1.2E-1", "0.12"), ("7", "7.00"),
            ("10,05", None), ("$10.35", None), ("NaN", None), ("Infinity", None), ("abc", None),
-           ("n/a", None), ("", None), (None, None), ("1e400", None)]
+           ("n/a", None), ("", None), (None, None), ("1e400", None),
+           ("1.004999999999999999999999", "1.00"), ("1.005", "1.01"), ("9999999999999999.99", "9999999999999999.99"),
+           ("9999999999999999.995", None), ("-1.0049999999999999999999999e0", "-1.00")]
 
 DATES = [("2024-03-05", "2024-03-05"), ("2024-03-05  ", "2024-03-05"),
          (" 2024-03-05", None), ("2024-03-05 10:30:00", "2024-03-05"),

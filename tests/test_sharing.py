@@ -3,6 +3,7 @@
 import datetime as dt
 from collections import Counter
 
+from ledgerlens import jobs
 from ledgerlens.operators.sharing import remove_lapsed_ids, sample_customers
 from ledgerlens.sources.sinks import export_text_csv
 from ledgerlens.sources.tables import BUSINESS_COLUMNS, scan_transactions
@@ -32,3 +33,18 @@ def test_lapsed_ids_go_and_the_rest_stays(spark):
     expected = [("1", 0), (" 01 ", 10), (None, 0), (None, 0), ("guest", 0), (None, 0), ("", 5), ("3", 20), (None, 9)]
     days = lambda df: Counter((r.user_id, (r.ingested_at - start).days) for r in df.collect())
     assert days(out) == Counter(expected) == days(remove_lapsed_ids(out, 10))
+
+
+def test_stored_lines_keep_no_removed_id(spark, tmp_path):
+    """Runs after lines have landed, and in a session whose catalog has lost the table, replace all files."""
+    start = dt.datetime(2024, 1, 1)
+    schema = f"{SCHEMA}, source_file string, ingested_at timestamp_ntz"
+    line = lambda user, day: ("1", user, "A", "2024-01-01", "1.00", "card", "f", start + dt.timedelta(days=day))
+    for day, kept in ((0, {"1", "2"}), (800, {"2"}), (1600, {"2"})):
+        spark.createDataFrame([line("1", 0), line("2", day)], schema).write.mode("overwrite").parquet(f"{tmp_path}/purchase_lines.parquet")
+        stored = jobs.anonymize_lapsed_customers(spark, str(tmp_path))
+        assert {r.user_id for r in stored.collect()} - {None} == kept and stored.count() == 2
+        folder = stored.inputFiles()[0].rpartition("/")[0]
+        assert {r.user_id for r in spark.read.parquet(folder).collect()} - {None} == kept
+        if day == 800:
+            spark.sql("DROP TABLE retained_raw_lines")

@@ -63,13 +63,13 @@ def test_batches_and_restart_match_one_shot(spark, inbox, job):
     state = tempfile.mkdtemp(prefix="state-")
     for i, rows in enumerate(DELIVERIES[:2]):
         _write(spark, inbox, i, rows)
-    job(ls.read_lines_stream(spark, inbox, "*.parquet", max_files_per_trigger=1), state)
+    job(ls.read_lines_stream(spark, f"{inbox}/*.parquet", max_files_per_trigger=1), state)
     # Restart on the same state after one more delivery arrived.
     _write(spark, inbox, 2, DELIVERIES[2])
-    got = job(ls.read_lines_stream(spark, inbox, "*.parquet", max_files_per_trigger=1), state)
+    got = job(ls.read_lines_stream(spark, f"{inbox}/*.parquet", max_files_per_trigger=1), state)
     # One-shot run over everything in a fresh state folder.
     fresh = tempfile.mkdtemp(prefix="state-")
-    want = job(ls.read_lines_stream(spark, inbox, "*.parquet"), fresh)
+    want = job(ls.read_lines_stream(spark, f"{inbox}/*.parquet"), fresh)
     assert normalized(got.collect()) == normalized(want.select(*got.columns).collect())
     assert got.count() > 0
 
@@ -78,7 +78,7 @@ def test_first_sightings_keep_first_landing(spark, inbox):
     for i, rows in enumerate(DELIVERIES):
         _write(spark, inbox, i, rows)
     state = tempfile.mkdtemp(prefix="state-")
-    out = ls.first_sightings(ls.read_lines_stream(spark, inbox, "*.parquet",
+    out = ls.first_sightings(ls.read_lines_stream(spark, f"{inbox}/*.parquet",
                                                   max_files_per_trigger=1), state)
     line1 = out.where((F.col("transaction_id") == "1")
                       & (F.col("transaction_date") == "2024-01-01")).collect()
@@ -90,7 +90,7 @@ def test_first_sightings_keep_first_landing(spark, inbox):
 def test_late_line_is_not_counted(spark, inbox):
     for i, rows in enumerate(DELIVERIES):
         _write(spark, inbox, i, rows)
-    out = ls.country_month_kpis(ls.read_lines_stream(spark, inbox, "*.parquet"),
+    out = ls.country_month_kpis(ls.read_lines_stream(spark, f"{inbox}/*.parquet"),
                                 tempfile.mkdtemp(prefix="state-"))
     assert out.where(F.col("year_month") == "2023-11").count() == 0
 
@@ -103,3 +103,17 @@ def test_public_jobs_resume_from_their_state(spark, inbox, job):
         os.replace(os.path.join(inbox, f"d{i}.parquet"), os.path.join(inbox, f"purchase_lines-{i}.parquet"))
         resumed = job(spark, inbox, state).collect()
     assert normalized(resumed) == normalized(job(spark, inbox).collect())
+
+
+PUBLIC = [jobs.stream_dedup_lines, jobs.stream_first_purchases, jobs.stream_user_activity,
+          jobs.stream_country_month_kpis, jobs.ingest_file_audit]
+
+
+@pytest.mark.parametrize("job", PUBLIC, ids=lambda j: j.__name__)
+def test_a_file_and_a_folder_of_parts_give_the_same(spark, job, tmp_path):
+    _all_rows(spark).repartition(3).write.parquet(f"{tmp_path}/folder/purchase_lines.parquet")
+    os.mkdir(f"{tmp_path}/file")
+    _write(spark, f"{tmp_path}/file", 0, [row for rows in DELIVERIES for row in rows])
+    os.replace(f"{tmp_path}/file/d0.parquet", f"{tmp_path}/file/purchase_lines.parquet")
+    found = [normalized(job(spark, f"{tmp_path}/{layout}").collect()) for layout in ("file", "folder")]
+    assert found[0] == found[1] and found[0]

@@ -14,7 +14,7 @@ from ..session import store
 from .texts import unused
 
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD, GAP = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 10
 # Benchmark windows that are broadcast, at about 100 bytes each; more are joined by a shuffle.
 BROADCAST_WINDOWS = 1_000_000
@@ -22,7 +22,7 @@ BROADCAST_WINDOWS = 1_000_000
 
 def words_of(text: str) -> Column:
     """The words of a text column with A-Z in lower case; NULL has none."""
-    return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase), F.lit(WORD), F.lit(0))
+    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase), GAP), "")
 
 
 def windows_of(hashes: str, length: int) -> Column:

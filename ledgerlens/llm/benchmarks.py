@@ -25,19 +25,18 @@ def words_of(text: str) -> Column:
     return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase), GAP), "")
 
 
-def windows_of(hashes: str, length: int) -> Column:
-    """(position, length, key) of each window of so many words, by the words' hashes."""
-    first = F.sequence(F.lit(0), F.size(hashes) - length)
-    return F.when(F.size(hashes) >= length, F.transform(first, lambda i: F.struct(
-        i.alias("position"), F.lit(length).alias("length"), F.xxhash64(F.slice(hashes, i + 1, F.lit(length))).alias("key"))))
+def all_windows(texts: DataFrame, keys: list[str], lengths: list[int]) -> DataFrame:
+    """A row for each window of the given lengths in ``words``: (position, length, key), beside all the words."""
+    last = F.greatest(F.size("words") - min(lengths), F.lit(0))
+    length = F.explode(F.array(*map(F.lit, lengths))) if len(lengths) > 1 else F.lit(lengths[0])
+    return (texts.select(*keys, "words", F.explode(F.sequence(F.lit(0), last)).alias("position"))
+            .select("*", length.alias("length")).where(F.col("position") + F.col("length") <= F.size("words"))
+            .withColumn("key", F.xxhash64(F.slice("words", F.col("position") + 1, F.col("length")))))
 
 
-def all_windows(texts: DataFrame, keys: list[str], lengths: list[int]) -> DataFrame:
-    """A row for each window of the given lengths in ``words``, with its words as ``window``."""
-    hashed = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
-    found = F.concat(*[F.coalesce(windows_of("hashes", length), F.array()) for length in lengths])
-    return (hashed.select(*keys, "words", F.inline(found))
-            .withColumn("window", F.array_join(F.slice("words", F.col("position") + 1, F.col("length")), " ")))
+def window_text() -> Column:
+    """The words of a window, joined by a space."""
+    return F.array_join(F.slice("words", F.col("position") + 1, F.col("length")), " ")
 
 
 def benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
@@ -48,8 +47,8 @@ def benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
     """
     items = benchmark.select("item_id", words_of("text").alias("words"))
     whole = items.where(F.size("words").between(1, size - 1)).withColumn("window", F.array_join("words", " ")).select(
-        F.xxhash64(F.transform("words", lambda word: F.xxhash64(word))).alias("key"), F.size("words").alias("length"), "window", "item_id")
-    return all_windows(items, ["item_id"], [size]).select("key", "length", "window", "item_id").union(whole).distinct()
+        F.xxhash64("words").alias("key"), F.size("words").alias("length"), "window", "item_id")
+    return all_windows(items, ["item_id"], [size]).select("key", "length", window_text().alias("window"), "item_id").union(whole).distinct()
 
 
 def identity() -> Column:
@@ -82,9 +81,11 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, size: int = WINDO
         windows = F.broadcast(windows)
 
     texts = documents.select(identity().alias("document"), words_of("text").alias("words"))
-    hits = store(all_windows(texts, ["document"], lengths or [size]).join(windows, ["key", "length"]).where("window = passage")
-                 .select("document", F.col("position").alias("start"), (F.col("position") + F.col("length")).alias("end"), "passage")
-                 .distinct(), "benchmark-hits")
+    # The windows' words are only joined to texts for those whose key is found.
+    found = store(all_windows(texts, ["document"], lengths or [size]).join(windows, ["key", "length"]).select(
+        "document", F.col("position").alias("start"), (F.col("position") + F.col("length")).alias("end"),
+        window_text().alias("window"), "passage"), "benchmark-hits")
+    hits = found.where("window = passage").drop("window")
     in_order = Window.partitionBy("document").orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     spans = (hits.groupBy("document", "start").agg(F.max("end").alias("end"))

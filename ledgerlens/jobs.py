@@ -212,7 +212,7 @@ def weekday_revenue_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_bucket_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of low, mid and high value lines per country and year."""
-    return reports.value_bucket_mix(core.transactions_enriched(_raw(spark, data_dir)))
+    return reports.value_bucket_mix(core.label_lines(_core_lines(spark, data_dir)))
 
 
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -549,10 +549,9 @@ def export_summary_csv(spark: SparkSession, data_dir: str,
     from pyspark.sql.types import _parse_datatype_string
 
     from .sources.sinks import default_table_dir, new_run_id, read_export
-    raw = _raw(spark, data_dir)
-    enriched = core.transactions_enriched(raw)
-    monthly = reports.summary_country_month(enriched)
-    yoy = periods.summary_yoy(core.clean_lines(raw))
+    lines = stage(_core_lines(spark, data_dir))
+    monthly = reports.summary_country_month(core.enrich_lines(lines))
+    yoy = periods.summary_yoy(lines)
     target = export_dir or f"{default_table_dir(spark)}/exports/run={new_run_id()}"
     path = _export_summaries(monthly, yoy, target)
     return read_export(spark, path, _parse_datatype_string(MONTHLY_EXPORT_SCHEMA))
@@ -653,8 +652,10 @@ def rfm_customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next months' revenue and orders per country from the monthly summary trend."""
     from .operators import models
-    enriched = stage(core.transactions_enriched(_raw(spark, data_dir)))
-    return models.monthly_revenue_forecast(reports.summary_country_month(enriched), periods.as_of_date(enriched))
+    lines = _core_lines(spark, data_dir)
+    monthly = core.label_lines(lines).groupBy("country", "year_month").agg(
+        F.sum("amount").cast("double").alias("revenue"), F.count_distinct("transaction_id").alias("orders"))
+    return models.monthly_revenue_forecast(monthly, periods.as_of_date(lines))
 
 
 def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -684,11 +685,51 @@ def aov_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.aov_change_drivers(history.order_history(_staged_orders(spark, data_dir)), _markets(spark, data_dir))
 
 
+def _last_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _raw(spark, data_dir).agg(F.to_date(F.max("ingested_at")).alias("day"))
+
+
 def daily_sales_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's daily sales, with days far outside the four weeks before."""
     from .operators import markets
-    landed = _raw(spark, data_dir).agg(F.to_date(F.max("ingested_at")).alias("day"))
-    return markets.daily_sales_alerts(_core_lines(spark, data_dir), _markets(spark, data_dir), landed)
+    return markets.daily_sales_alerts(_core_lines(spark, data_dir), _markets(spark, data_dir), _last_landing(spark, data_dir))
+
+
+def market_trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of months in which each market's revenue follows one trend."""
+    from .operators import trends
+    return trends.trend_segments(trends.monthly_series(
+        _core_lines(spark, data_dir), _markets(spark, data_dir), _last_landing(spark, data_dir)))
+
+
+def revenue_forecast_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue forecasts of markets, regions and the whole shop that add up."""
+    from .operators import levels, markets
+    return levels.forecast_levels(markets.sold_lines(
+        _core_lines(spark, data_dir), _markets(spark, data_dir), _last_landing(spark, data_dir)))
+
+
+def market_segment_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often chance in the orders would have given each market another growth label."""
+    from .operators import confidence
+    return confidence.segment_confidence(_core_lines(spark, data_dir))
+
+
+# --- who buys where, and for how long ----------------------------------------------
+
+def buyer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers that any two markets or quarters share, from the sketches in table ``buyer_records``."""
+    from .operators import buyers, markets
+    sold = markets.sold_lines(_core_lines(spark, data_dir), _markets(spark, data_dir), _last_landing(spark, data_dir))
+    return buyers.buyer_overlap(materialize_table(buyers.buyer_records(sold), "buyer_records"))
+
+
+def customer_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long customers of each market and first-purchase year stay active."""
+    from .operators import survival
+    o = _staged_orders(spark, data_dir)
+    lifetimes = stage(survival.customer_lifetimes(mart.order_history_features(o), periods.as_of_date(o)))
+    return survival.customer_survival(lifetimes, _markets(spark, data_dir))
 
 
 # --- sharing and retention of raw lines --------------------------------------------

@@ -17,6 +17,7 @@ from ..functions.ratios import ratio
 from ..functions.text import market_key
 from ..session import stage, store
 from . import periods
+from .distinct import count_by_groups, keys_with_groups
 from .quartiles import IQR_K
 
 UNMAPPED = "Unmapped"
@@ -91,19 +92,26 @@ def with_region(lines: DataFrame, markets: DataFrame) -> DataFrame:
 
 def region_country_rollup(lines: DataFrame, markets: DataFrame) -> DataFrame:
     """Yearly KPIs at country, region and overall level with exact distinct counts."""
-    m = with_region(lines, markets).withColumn("year", F.year("transaction_date").cast("int"))
-    rev = F.sum("amount")
-    orders = F.count_distinct("transaction_id")
-    agg = m.rollup("year", "region", "market_country").agg(
-        rev.cast("double").alias("revenue"), orders.alias("orders"),
-        F.count_distinct("user_id").alias("users"), ratio(rev, orders).alias("AOV"),
-        F.grouping_id().alias("_gid"))
-    # grouping_id bits: year, region, market_country (1 = rolled up).
-    level = (F.when(F.col("_gid") == 0, "country").when(F.col("_gid") == 1, "region")
-             .when(F.col("_gid") == 3, "all"))
-    return (agg.where(F.col("_gid").isin(0, 1, 3))
-            .select(level.alias("level"), "region", F.col("market_country").alias("country"),
-                    "year", "revenue", "orders", "users", "AOV"))
+    placed = with_region(lines, markets).withColumn(
+        "places", F.array(F.struct(F.year("transaction_date").cast("int").alias("year"), "region", "market_country")))
+
+    def level(name: str, *kept: str) -> Column:
+        """The places as groups of a level, which don't tell more than the ``kept`` columns."""
+        columns = {"region": "region", "country": "market_country"}
+        return F.transform("places", lambda p: F.struct(p["year"].alias("year"), F.lit(name).alias("level"), *[
+            (p[place] if column in kept else F.lit(None).cast("string")).alias(column) for column, place in columns.items()]))
+
+    def by_level(totals: DataFrame, name: str) -> DataFrame:
+        levels = F.concat(level("country", "region", "country"), level("region", "region"), level("all"))
+        return totals.select(F.explode(F.array_distinct(levels)).alias("group"), name).groupBy("group").agg(F.sum(name).alias(name))
+
+    keyed = keys_with_groups(placed, ["transaction_id", "user_id"], "places")
+    revenue = by_level(placed.groupBy("places").agg(F.sum("amount").alias("revenue")), "revenue")
+    orders, users = (by_level(count_by_groups(keyed, key, "places", name), name)
+                     for key, name in (("transaction_id", "orders"), ("user_id", "users")))
+    return (revenue.join(orders, "group", "left").join(users, "group", "left").fillna(0, ["orders", "users"])
+            .select("group.level", "group.region", "group.country", "group.year", F.col("revenue").cast("double").alias("revenue"),
+                    "orders", "users", ratio(F.col("revenue"), F.col("orders")).alias("AOV")))
 
 
 def region_yoy_summary(lines: DataFrame, markets: DataFrame) -> DataFrame:
@@ -153,10 +161,9 @@ def filtered_kpis(lines: DataFrame, views: DataFrame) -> DataFrame:
     """Headline KPIs for each saved view over the lines its filters select.
 
     Filters only see a line's country, payment method and date, so the views are
-    matched once for each such cell.  Orders and customers then collect the views
-    of their cells; as many have the same views, they are counted by that set
-    before it is taken apart.  No line is copied for a view.  The views, which
-    people save by hand, travel as one value.
+    matched once for each such cell, and orders and customers collect the views of
+    their cells.  No line is copied for a view.  The views, which people save by
+    hand, travel as one value.
     """
     cell = ["country", "payment_method", "transaction_date"]
     saved = views.agg(F.collect_list(F.struct(
@@ -170,12 +177,10 @@ def filtered_kpis(lines: DataFrame, views: DataFrame) -> DataFrame:
             .groupBy("view_id").agg(F.sum("_lines").alias("_lines"), F.sum("_rev").alias("_rev")))
     marked = lines.join(cells.select(*[F.col(c).alias(f"_{c}") for c in cell], "_views"),
                         [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in cell])
+    keyed = keys_with_groups(marked, ["transaction_id", "user_id"], "_views")
 
     def distinct_per_view(key: str, name: str) -> DataFrame:
-        sets = (marked.where(F.col(key).isNotNull()).groupBy(key)
-                .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("_views")))).alias("_views"))
-                .groupBy("_views").agg(F.count(F.lit(1)).alias("_n")))
-        return (sets.select(F.explode("_views").alias("view_id"), "_n")
+        return (count_by_groups(keyed, key, "_views", "_n").select(F.explode("_views").alias("view_id"), "_n")
                 .groupBy("view_id").agg(F.sum("_n").alias(name)))
 
     j = (views.select("view_id").join(sums, "view_id", "left")
@@ -189,6 +194,12 @@ def filtered_kpis(lines: DataFrame, views: DataFrame) -> DataFrame:
         ratio(F.col("_rev"), F.col("_orders")).alias("AOV"))
 
 
+def sold_lines(lines: DataFrame, markets: DataFrame, last_landing: DataFrame) -> DataFrame:
+    """Lines of listed markets, with their market, from its launch to the day of the last landing (one value)."""
+    return (attach_markets(lines, markets).withColumn("_end", last_landing.scalar())
+            .where(F.col("transaction_date").between(F.col("launch_date"), F.col("_end"))).drop("_end"))
+
+
 ALERT_DAYS = 28  # preceding days that a day is compared with
 
 
@@ -199,9 +210,7 @@ def daily_sales_alerts(lines: DataFrame, markets: DataFrame, last_landing: DataF
     the 28 days before it.  Lines before a market's launch or after the day of
     the last landing (``last_landing``, one value) are left out.
     """
-    sold = (attach_markets(lines, markets).withColumn("_end", last_landing.scalar())
-            .where(F.col("transaction_date").between(F.col("launch_date"), F.col("_end"))))
-    days = stage(sold.groupBy("market_id", F.col("transaction_date").alias("day")).agg(
+    days = stage(sold_lines(lines, markets, last_landing).groupBy("market_id", F.col("transaction_date").alias("day")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("transaction_id").alias("orders"),
         F.sum("amount").cast("decimal(28,2)").alias("_rev")))
     calendar = (markets.withColumn("_end", days.agg(F.max("day").alias("d")).scalar())

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import store
+
 
 def order_rollup(lines: DataFrame, with_line_count: bool = False) -> DataFrame:
     """One row per transaction_id (all NULL ids form one order).
@@ -47,18 +51,17 @@ def country_revenue_rank(orders: DataFrame) -> DataFrame:
 def mixed_attribute_orders(lines: DataFrame) -> DataFrame:
     """Orders whose lines disagree on user, country, payment method or date.
 
-    Distinct counts treat NULL as one value.
+    Distinct counts treat NULL as one value.  Few orders disagree, so they are found
+    first by the least and greatest values, and only their lines are counted.
     """
-    def distinct_with_null(c: str):
-        return (F.count_distinct(F.col(c))
-                + F.max(F.when(F.col(c).isNull(), 1).otherwise(0))).cast("long")
-
-    counts = (lines.where(F.col("transaction_id").isNotNull())
-              .groupBy("transaction_id").agg(
-                  F.count(F.lit(1)).alias("lines"),
-                  distinct_with_null("user_id").alias("users"),
-                  distinct_with_null("country").alias("countries"),
-                  distinct_with_null("payment_method").alias("payment_methods"),
-                  distinct_with_null("transaction_date").alias("dates")))
-    return counts.where((F.col("users") > 1) | (F.col("countries") > 1)
-                        | (F.col("payment_methods") > 1) | (F.col("dates") > 1))
+    columns = {"user_id": "users", "country": "countries", "payment_method": "payment_methods", "transaction_date": "dates"}
+    known = lines.where(F.col("transaction_id").isNotNull())
+    differs = [~F.min(c).eqNullSafe(F.max(c)) | F.count(c).between(1, F.count(F.lit(1)) - 1) for c in columns]
+    mixed = store(known.groupBy("transaction_id").agg(reduce(Column.__or__, differs).alias("_mixed")).where("_mixed")
+                  .select("transaction_id"), "mixed-orders")
+
+    def distinct_with_null(c: str) -> Column:
+        return F.count_distinct(c) + F.max(F.col(c).isNull().cast("long"))
+
+    return known.join(mixed, "transaction_id", "left_semi").groupBy("transaction_id").agg(
+        F.count(F.lit(1)).alias("lines"), *[distinct_with_null(c).alias(name) for c, name in columns.items()])

@@ -45,18 +45,22 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     return quartiles.iqr_filter_two_sided(valid, quartiles.quartiles_lower(valid))
 
 
-def enrich_lines(lines: DataFrame) -> DataFrame:
-    """Calendar parts, weekday, line-level history and value bucket, in table order."""
+def label_lines(lines: DataFrame) -> DataFrame:
+    """Append what a line's own date and amount tell: calendar parts, weekday and value bucket."""
     d = F.col("transaction_date")
     parts = cal.calendar_parts(d)
-    dated = lines.select(
+    return lines.select(
         "*", *[c.alias(n) for n, c in parts.items()],
         cal.weekday_name(d).alias("weekday_name"),
         cal.weekday_num_mon_start(d).alias("weekday_num_mon_start"),
         labels.value_bucket(F.col("amount")).alias("order_value_bucket"),
         labels.low_value_flag(F.col("amount")).alias("low_value_flag"),
         labels.high_value_flag(F.col("amount")).alias("high_value_flag"))
-    return history.line_history(dated).select(*ENRICHED_COLUMNS)
+
+
+def enrich_lines(lines: DataFrame) -> DataFrame:
+    """Labelled lines with each user's line-level history, in table order."""
+    return history.line_history(label_lines(lines)).select(*ENRICHED_COLUMNS)
 
 
 def transactions_enriched(raw: DataFrame) -> DataFrame:

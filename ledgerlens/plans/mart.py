@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import calendar as cal
 from ..operators import cleaning, customers, history, orders, periods, quartiles
 from ..operators.positions import number_rows
-from ..session import stage
+from ..session import stage, store
 
 LINE_ORDER = ("transaction_date", "transaction_id", "user_id", "amount", "country",
               "payment_method")
@@ -116,8 +116,8 @@ def build_mart(raw: DataFrame) -> DataFrame:
           if c not in ("transaction_id", "user_id", "country", "transaction_date",
                        "payment_method")])
     global_aov = orders.global_avg_order_value(order_rows).select("global_avg_order_value").scalar()
-    ranks = orders.country_revenue_rank(order_rows).where(F.col("country").isNotNull()).select(
-        "country", "country_revenue_rank")
+    ranks = store(orders.country_revenue_rank(order_rows).where(F.col("country").isNotNull()).select(
+        "country", "country_revenue_rank"), "country-ranks")
     dated = calendar_features(lines)
     joined = (dated.join(order_side, "transaction_id", "left")
               .join(ranks, "country", "left")

@@ -30,35 +30,37 @@ def deal(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFram
     return documents.withColumn("_block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")), n_blocks
 
 
+def bucket_width(n_buckets: int) -> int:
+    """How much of the key space a bucket takes; keys that differ in their last 20 bits only share a bucket."""
+    return 2**64 // n_buckets - 1 >> 20 << 20
+
+
 def cuts(n_buckets: int, *sorted_keys: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """The buckets of the key space that hold any of the keys, and where each begins in every array (plus the end).
 
     A block writes no row for a bucket it has no key of, so the rows never
     outnumber the keys, however many blocks and buckets there are.
     """
-    width = np.uint64(2**64 // n_buckets if n_buckets > 1 else 2**64 - 1)
+    width = np.uint64(bucket_width(n_buckets))
     buckets = [np.minimum(keys // width, np.uint64(n_buckets - 1)).astype(np.int32) for keys in sorted_keys]
     held = np.unique(np.concatenate(buckets))
     return held, [np.append(np.searchsorted(of_keys, held), len(of_keys)) for of_keys in buckets]
 
 
-def shortened(keys: np.ndarray, n_buckets: int) -> np.ndarray:
-    """Five bytes of each key, counted from where its bucket begins.
-
-    As a bucket holds some million keys at any size of the corpus, about one key
-    in 100,000 becomes equal to another.
-    """
-    width = 2**64 // n_buckets
-    inside = keys % np.uint64(width) if n_buckets > 1 else keys
-    inside = inside >> np.uint64(max(0, (width - 1).bit_length() - 40))
-    return inside.astype("<u8").view("u1").reshape(-1, 8)[:, :5]
+def packed_counts(counts: np.ndarray) -> np.ndarray:
+    """Counts as bytes: how many, a byte for each, and those from 255 on again in 64 bits."""
+    counts = counts.astype("<i8")
+    return np.concatenate([np.array([len(counts)], "<i8").view("u1"), np.minimum(counts, 255).astype("u1"),
+                           counts[counts >= 255].view("u1")])
 
 
-def lengthened(short: np.ndarray) -> np.ndarray:
-    """The numbers that ``shortened`` keys stand for."""
-    full = np.zeros((len(short) // 5, 8), "u1")
-    full[:, :5] = short.reshape(-1, 5)
-    return full.view("<u8").reshape(-1)
+def unpacked_counts(value: pa.Scalar) -> np.ndarray:
+    """The counts that ``packed_counts`` has made a binary value of."""
+    data = numbers(value, "u1")
+    n = int(data[:8].view("<i8")[0])
+    counts = data[8:8 + n].astype(np.int64)
+    counts[counts == 255] = np.frombuffer(data[8 + n:].tobytes(), "<i8")
+    return counts
 
 
 def numbers(value: pa.Scalar, kind: str) -> np.ndarray:
@@ -70,10 +72,11 @@ def binaries(arrays: list[np.ndarray]) -> pa.Array:
     return pa.array([array.tobytes() for array in arrays], pa.binary())
 
 
-def by_block(table: pa.Table, column: str, kind: str) -> np.ndarray:
-    """A block's answers from all buckets, in the order of its keys."""
+def by_block(table: pa.Table, column: str, kind: str | None = None) -> np.ndarray:
+    """A block's answers from all buckets, in the order of its keys; without a ``kind`` they are packed counts."""
     table = table.sort_by("_bucket")
-    return np.concatenate([np.zeros(0, kind), *(numbers(value, kind) for value in table[column])])
+    parts = [numbers(value, kind) if kind else unpacked_counts(value) for value in table[column]]
+    return np.concatenate([np.zeros(0, kind or np.int64), *parts])
 
 
 def combine(sent: DataFrame, columns: str, merge: Callable[[pa.Table], dict[str, list[np.ndarray]]]) -> DataFrame:

@@ -6,13 +6,15 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import blocks
 from ledgerlens.llm.fingerprints import compare_with_edits, count_near, find_near
 from ledgerlens.llm.language import identify_language
-from ledgerlens.llm.language_model import score_texts
+from ledgerlens.llm.language_model import DISCOUNT, PRIOR, Automaton, score_texts
 from ledgerlens.llm.quality import judge_quality, keep_good
 from ledgerlens.llm.texts import read_documents
 from tests.llm.rows import PASSAGE, ROWS, documents, folded, order, words
@@ -75,20 +77,56 @@ def test_near_fingerprints_are_counted_with_their_copies(spark):
 def test_scores_use_all_training_documents(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(blocks.deal, "__defaults__", (block_bytes,))
     held_out = lambda i: i in (2, 8)
-    counts = Counter(token for i, text in ROWS if not held_out(i) for token in [*words(folded(text)), None])
+    rows = [*ROWS, *[(30 + k, "one two three " * 60 + "four") for k in range(5)]]
+    counts, arcs, histories = Counter(), Counter(), Counter()
+    tokens_of = lambda text: [None, None, *words(folded(text)), None]
+    for i, text in rows:
+        tokens = tokens_of(text)
+        if not held_out(i):
+            counts.update(tokens[2:])
+            arcs.update(zip(tokens, tokens[1:], tokens[2:]))
+            histories.update(zip(tokens[:-1], tokens[1:-1]))
     total, kinds = sum(counts.values()), len(counts)
+
+    def probability(before, last, token):
+        alone = (counts[token] - DISCOUNT if counts[token] else DISCOUNT * kinds / (kinds + 1)) / total
+        return (arcs[before, last, token] + PRIOR * alone) / (histories[before, last] + PRIOR)
+
     expected = []
-    for i, text in ROWS:
-        tokens = [*words(folded(text)), None]
-        base = sum(math.log10((counts[t] + 0.1) / (total + 0.1 * (kinds + 1))) for t in tokens)
-        expected.append((order(i), held_out(i), len(tokens), sum(counts[t] > 0 for t in tokens), total, pytest.approx(base)))
-    found = score_texts(documents(spark), ~F.col("doc_id").isin(2, 8)).collect()
-    assert sorted(((order(r[0]), *r[1:6]) for r in found), key=lambda r: (r[0], r[2])) == sorted(expected, key=lambda r: (r[0], r[2]))
-    assert all(r.score < 0 for r in found)
-    assert {r.score for r in score_texts(documents(spark), F.lit(False)).collect()} == {0.0}
+    for i, text in rows:
+        tokens = tokens_of(text)
+        base = sum(math.log10((counts[t] + 0.1) / (total + 0.1 * (kinds + 1))) for t in tokens[2:])
+        score = sum(math.log10(probability(*tokens[k:k + 3])) for k in range(len(tokens) - 2))
+        expected.append((order(i), held_out(i), len(tokens) - 2, sum(counts[t] > 0 for t in tokens[2:]), total,
+                         pytest.approx(base), pytest.approx(score)))
+    found = score_texts(documents(spark, rows), ~F.col("doc_id").isin(2, 8)).collect()
+    assert sorted(((order(r[0]), *r[1:]) for r in found), key=lambda r: (r[0], r[2])) == sorted(expected, key=lambda r: (r[0], r[2]))
+    assert {r.score for r in score_texts(documents(spark, rows), F.lit(False)).collect()} == {0.0}
     assert score_texts(documents(spark, []), F.lit(True)).count() == 0
 
 
+def test_arcs_of_each_state_add_up_to_one():
+    text = [random.Random(8).randrange(6) for _ in range(200)]
+    arcs = Counter(zip(text, text[1:], text[2:]))
+    ngrams = np.array(list(arcs))
+    histories = Counter()
+    for (a, b, _), n in arcs.items():
+        histories[a, b] += n
+    seen = np.bincount(text, minlength=7)  # the last one is unknown
+    automaton = Automaton(seen, seen.sum(), 6)
+    automaton.learn(*ngrams.T, np.array(list(arcs.values())), np.array([histories[a, b] for a, b, _ in arcs]))
+    for before, last in [*list(histories)[:20], (6, 1), (6, 6)]:
+        begins = np.arange(7)
+        scores = automaton.walk(np.arange(7), begins, begins + 1, np.full(7, before), np.full(7, last))
+        assert np.dot(10 ** scores, [1] * 6 + [7]) == pytest.approx(1)
+
+
+def test_counts_of_any_size_are_packed():
+    counts = np.array([0, 1, 254, 255, 256, 2**40, 3])
+    assert blocks.unpacked_counts(pa.scalar(blocks.packed_counts(counts).tobytes(), pa.binary())).tolist() == counts.tolist()
+    assert not len(blocks.unpacked_counts(pa.scalar(blocks.packed_counts(counts[:0]).tobytes(), pa.binary())))
+
+
 def test_unknown_words_score_below_known_ones(spark):
     rows = [*ROWS, (20, PASSAGE), (21, " ".join(f"unheard{i}" for i in range(13)))]
     found = {r.doc_id: r for r in score_texts(documents(spark, rows), F.col("doc_id") < 20).collect()}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stage
-from .texts import BYTE_CODES, FOLDED_CODES, IS_CONTINUATION, Texts, chunks, span_hashes
+from .texts import BYTE_CODES, FOLDED_CODES, IS_CONTINUATION, Texts, chunks, span_hashes, unused
 
 SECOND_CODES = np.random.default_rng(11).permuted(BYTE_CODES)
 SECOND_CODES[ord("A"):ord("Z") + 1] = SECOND_CODES[ord("a"):ord("z") + 1]
@@ -69,14 +69,15 @@ def drop_shared_lines(documents: DataFrame, min_chars: int = 40, min_documents:
     shared = stage(keys.groupBy("low", "high")
                    .agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
                    .where(F.col("n") >= min_documents).drop("n"))
+    doc, digest, dropped, lines = (unused(name, columns) for name in ("doc", "digest", "dropped", "lines"))
     drops = (keys.join(shared, ["low", "high"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
-             .groupBy(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text"))
-             .agg(F.collect_set("position").alias("_dropped")))
+             .groupBy(F.col("doc_id").alias(doc), F.col("text_id").alias(digest))
+             .agg(F.collect_set("position").alias(dropped)))
     n_lines = F.char_length(text) - F.char_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
-    kept = F.array_except(F.sequence(F.lit(0), F.col("n_lines").cast("int") - 1), "_dropped")
-    return (documents.join(drops, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64(text) == F.col("_text")), "left")
-            .withColumns({"n_lines": n_lines.cast("long"), "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"),
-                          "_lines": F.when(F.col("_dropped").isNotNull(), F.split(text, "\n"))})
-            .withColumn("text", F.when(F.col("_dropped").isNull(), text).otherwise(
-                F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")))
-            .select(*columns, "n_lines", "n_dropped"))
+    kept = F.array_except(F.sequence(F.lit(0), F.col("n_lines").cast("int") - 1), dropped)
+    return (documents.join(drops, F.col("doc_id").eqNullSafe(F.col(doc)) & (F.xxhash64(text) == F.col(digest)), "left")
+            .withColumns({"n_lines": n_lines.cast("long"), "n_dropped": F.coalesce(F.size(dropped), F.lit(0)).cast("long"),
+                          lines: F.when(F.col(dropped).isNotNull(), F.split(text, "\n"))})
+            .withColumn("text", F.when(F.col(dropped).isNull(), text).otherwise(
+                F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")))
+            .select(*(f"`{name}`" for name in columns), "n_lines", "n_dropped"))

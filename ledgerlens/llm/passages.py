@@ -7,6 +7,8 @@ import re
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .blocks import binaries, by_block, combine, cuts, deal, numbers
 from .texts import BYTE_CODES, chunks, span_hashes, windows
@@ -101,7 +103,8 @@ def remove_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame:
     earlier than each other; a NULL doc_id is later than all others.
     """
     columns = [name for name in documents.columns if name not in ("n_words", "n_removed")]
-    texts, n_blocks = deal(documents.select(columns))
+    others = [f"`{name}`" for name in columns if name != "text"]
+    texts, n_blocks = deal(documents.select("doc_id", "text", F.struct(*others).alias("row")))
     lengths = window_lengths(size)
 
     def send(table: pa.Table, keys: np.ndarray, document: np.ndarray) -> pa.Table:
@@ -157,8 +160,7 @@ def remove_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame:
         n_kept = np.diff(np.concatenate([[0], np.cumsum(keep)])[words.first])
         kept = [without_words(text.as_py(), keep[a:b]) if cut else text.as_py()
                 for text, a, b, cut in zip(table["text"], words.first, words.first[1:], n_kept < n_words)]
-        return pa.table({name: pa.array(kept, pa.string()) if name == "text" else table[name] for name in columns}
-                        | {"n_words": n_words, "n_removed": n_words - n_kept})
+        return pa.table({"row": table["row"], "text": pa.array(kept, pa.string()), "n_words": n_words, "n_removed": n_words - n_kept})
 
     sent_as = "_block int, _bucket int, keys binary, low binary, several binary"
     sent = texts.groupBy("_block").applyInArrow(first_level, sent_as)
@@ -166,6 +168,6 @@ def remove_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame:
         answers = combine(sent, "keys binary, earlier binary", repeated)
         sent = texts.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(next_level(length, before), sent_as)
     answers = combine(sent, "keys binary, earlier binary", repeated)
-    kept = ", ".join(f"`{name}` {documents.schema[name].dataType.simpleString()}" for name in columns)
-    return texts.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(
-        remove, f"{kept}, n_words long, n_removed long")
+    schema = StructType([texts.schema["row"], texts.schema["text"]] + StructType.fromDDL("n_words long, n_removed long").fields)
+    return texts.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(remove, schema).select(
+        *(F.col("text") if name == "text" else F.col(f"row.`{name}`") for name in columns), "n_words", "n_removed")

@@ -4,6 +4,7 @@ import hashlib
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import blocks
 from ledgerlens.llm.components import connected_components
@@ -90,3 +91,12 @@ def test_components_of_a_long_chain_and_a_star(spark):
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert {r.node: r.root for r in found} == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 150)}
     assert len(found) == 91
+
+
+@pytest.mark.parametrize("remove", [drop_shared_lines, remove_repeated_passages])
+def test_columns_of_any_name_stay(spark, remove):
+    names = ["_doc", "doc", "_text", "digest", "_dropped", "dropped", "_lines", "lines", "_block", "row", "keys", "Position"]
+    table = documents(spark).select("*", *[F.lit(name).alias(name) for name in names])
+    found = remove(table)
+    assert found.columns[:len(table.columns)] == table.columns and found.count() == len(ROWS)
+    assert all(row[name] == name for row in found.collect() for name in names)

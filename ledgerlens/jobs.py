@@ -757,16 +757,15 @@ def anonymize_lapsed_customers(spark: SparkSession, data_dir: str, idle_days: in
 
 
 # --- incremental maintenance -------------------------------------------------------
+# A job that is given the state_dir of earlier runs merges what has landed since.
 
-def upsert_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_order_totals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Order table kept current by merging newly landed lines by order id."""
     from .plans import incremental
-    return incremental.upsert_order_totals(_raw(spark, data_dir),
-                                           _stream_state(spark, "order-upserts"))
+    return incremental.upsert_order_totals(_raw(spark, data_dir), state_dir or _stream_state(spark, "order-upserts"))
 
 
-def incremental_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly country summary kept current by rewriting only restated rows."""
+def incremental_summary_refresh(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Monthly country summary kept current by restating only the months that new lines change."""
     from .plans import incremental
-    return incremental.refresh_monthly_summary(_raw(spark, data_dir),
-                                               _stream_state(spark, "summary-refresh"))
+    return incremental.refresh_monthly_summary(_raw(spark, data_dir), state_dir or _stream_state(spark, "summary-refresh"))

@@ -65,17 +65,18 @@ def _magnitude_bucket(value: Column) -> Column:
 
 
 def order_statistics(df: DataFrame, value_col: str,
-                     positions: Callable[[Column], dict[str, Column]]) -> DataFrame:
+                     positions: Callable[[Column], dict[str, Column]], count_col: str | None = None) -> DataFrame:
     """One row: ``n`` and, for each name in ``positions(n)``, the value at that rank.
 
     ``positions`` maps the row count to 1-based ranks; the value at rank k is
     the k-th smallest value counting repeats.  A rank outside 1..n gives NULL.
-    NULL values are ignored.
+    NULL values are ignored.  ``count_col`` says how often each row's value occurs,
+    where that has been counted before.
     """
     # (value, count) is read three times below; it is small (one row per
     # distinct value), so it is staged once instead of re-aggregated.
     counts = stage(df.where(F.col(value_col).isNotNull())
-                   .groupBy(value_col).agg(F.count(F.lit(1)).alias("_cnt"))
+                   .groupBy(value_col).agg((F.sum(count_col) if count_col else F.count(F.lit(1))).alias("_cnt"))
                    .withColumn("_bucket", _magnitude_bucket(F.col(value_col))))
     buckets = counts.groupBy("_bucket").agg(F.sum("_cnt").alias("_bucket_rows"))
     by_bucket = Window.orderBy("_bucket")

@@ -33,13 +33,16 @@ def _dec(value: Decimal) -> Column:
     return F.lit(value).cast(f"decimal({max(digits, scale + 1)},{scale})")
 
 
-def quartiles_lower(lines: DataFrame, k: Decimal = IQR_K) -> DataFrame:
-    """One row ``n, q1, q3, iqr, lower_bound, upper_bound`` by the lower order statistic."""
+def quartiles_lower(lines: DataFrame, k: Decimal = IQR_K, count_col: str | None = None) -> DataFrame:
+    """One row ``n, q1, q3, iqr, lower_bound, upper_bound`` by the lower order statistic.
+
+    With ``count_col``, ``lines`` may be counts of amounts instead of lines.
+    """
     def ranks(n: Column) -> dict[str, Column]:
         return {"q1": F.floor((n - 1) * _dec(Q1_P)) + 1,
                 "q3": F.floor((n - 1) * _dec(Q3_P)) + 1}
 
-    stats = order_statistics(lines, "amount", ranks)
+    stats = order_statistics(lines, "amount", ranks, count_col)
     iqr = (F.col("q3") - F.col("q1")).cast("decimal(18,2)")
     return stats.select(
         "n",
@@ -93,10 +96,15 @@ def fence_values(quartiles: DataFrame, *names: str) -> list:
     return [row[n] for n in names]
 
 
+def within(low, high) -> Column:
+    """Whether an amount lies between two fence values, which it may equal."""
+    return F.col("amount").between(_fence(low), _fence(high))
+
+
 def iqr_filter_two_sided(lines: DataFrame, quartiles: DataFrame) -> DataFrame:
     """Keep amounts within [lower_bound, upper_bound], bounds included."""
     low, high = fence_values(quartiles, "lower_bound", "upper_bound")
-    return lines.where(F.col("amount").between(_fence(low), _fence(high)))
+    return lines.where(within(low, high))
 
 
 def iqr_filter_upper(lines: DataFrame, quartiles: DataFrame) -> DataFrame:

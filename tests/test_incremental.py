@@ -1,13 +1,13 @@
 """Incremental order upserts and summary refreshes: resume and idempotence."""
 
 import datetime as dt
-import os
+import random
 import tempfile
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from ledgerlens import jobs
 from ledgerlens.operators import reports
 from ledgerlens.plans import core, incremental
 from tests.frames import normalized
@@ -60,15 +60,6 @@ def test_upsert_resumes_within_a_day_and_matches_one_shot(spark):
     assert spark.read.parquet(f"{state}/commits").count() == 3
 
 
-def test_missing_version_is_an_error(spark):
-    state = tempfile.mkdtemp(prefix="upsert-")
-    raw = _raw(spark)
-    incremental.upsert_order_totals(raw.where(F.hour("ingested_at") <= 9), state)
-    os.rename(f"{state}/orders/v=0", f"{state}/orders/lost")
-    with pytest.raises(AnalysisException):
-        incremental.upsert_order_totals(raw, state)
-
-
 def test_summary_refresh_equals_full_recompute(spark):
     no_country = spark.createDataFrame([("9", "5", None, "2024-01-01", amount, "card", "f9", dt.datetime(2024, 1, day, 12))
                                         for day, amount in ((1, "9.00"), (2, "8.00"))], SCHEMA)
@@ -82,3 +73,34 @@ def test_summary_refresh_equals_full_recompute(spark):
     log = spark.read.parquet(f"{state}/restated")
     assert {r.batch_id for r in log.collect()} == {0, 1}
     assert {r.change for r in log.where("country is null and batch_id = 1").collect()} == {"update"}
+
+
+def test_summary_follows_each_landing_day(spark):
+    """Made-up lines whose amounts keep moving the fences, landing late and over again."""
+    rng = random.Random(9)
+    start, rows = dt.date(2024, 1, 1), []
+    for landing in range(6):
+        for _ in range(40):
+            day = start + dt.timedelta(days=rng.randrange(100))
+            amount = f"{rng.gammavariate(2, 10 * (landing + 1)):.2f}"
+            rows.append((rng.choice([None, str(rng.randrange(60))]), rng.choice([None, "1", "1", *map(str, range(2, 20))]),
+                         rng.choice(["A", "B", None]), str(day), amount, "card", "f", dt.datetime(2024, 6, 1 + landing)))
+        rows.append((*rng.choice(rows)[:7], dt.datetime(2024, 6, 1 + landing)))
+    raw, state = spark.createDataFrame(rows, SCHEMA), tempfile.mkdtemp(prefix="refresh-")
+    for landing in range(6):
+        landed = raw.where(F.dayofmonth("ingested_at") <= 1 + landing)
+        given = landed if landing % 2 else landed.where(F.dayofmonth("ingested_at") == 1 + landing)
+        got = incremental.refresh_monthly_summary(given, state)
+        want = reports.summary_country_month(core.transactions_enriched(landed))
+        assert normalized(got.collect()) == normalized(want.select(*got.columns).collect())
+    changes = {(r.batch_id, r.change) for r in spark.read.parquet(f"{state}/restated").collect()}
+    assert {"insert", "update"} <= {change for _, change in changes} and len({batch for batch, _ in changes}) == 6
+
+
+@pytest.mark.parametrize("job", [jobs.upsert_order_totals, jobs.incremental_summary_refresh], ids=lambda job: job.__name__)
+def test_public_jobs_merge_what_has_landed_since(spark, tmp_path, job):
+    path = f"{tmp_path}/purchase_lines.parquet"
+    for day in (1, 3):
+        _raw(spark).where(F.dayofmonth("ingested_at") <= day).write.mode("overwrite").parquet(path)
+        merged = normalized(job(spark, str(tmp_path), f"{tmp_path}/state").collect())
+    assert merged == normalized(job(spark, str(tmp_path)).collect())

@@ -107,7 +107,7 @@ class Automaton:
         n_tokens = max(n_tokens, 1)
         self.root = np.where(seen > 0, seen - DISCOUNT, DISCOUNT * n_distinct / (n_distinct + 1)) / n_tokens
         self.size = len(seen)
-        self.histories = self.arcs = np.zeros(0, np.int64)
+        self.histories = np.zeros(0, np.int64)
 
     def learn(self, before: np.ndarray, last: np.ndarray, tokens: np.ndarray, seen: np.ndarray, history_seen: np.ndarray) -> None:
         """Add an arc for each n-gram seen in training: two tokens of history and one that follows."""
@@ -117,35 +117,47 @@ class Automaton:
         total = history_seen[known][one] + PRIOR
         self.failure = np.log10(PRIOR / total)
         arcs = np.flatnonzero(seen > 0)
-        states = np.searchsorted(self.histories, pairs[arcs])
+        states = find(self.histories, pairs[arcs])
         keys = states * self.size + tokens[arcs]
         order = np.argsort(keys)
-        self.arcs = keys[order]
-        self.weights = np.log10((seen[arcs] + PRIOR * self.root[tokens[arcs]]) / total[states])[order]
+        arcs, states = arcs[order], states[order]
+        self.arcs = np.append(keys[order], -1)
+        self.first = np.searchsorted(states, np.arange(len(total) + 1))  # the first arc of each state
+        self.weights = np.log10((seen[arcs] + PRIOR * self.root[tokens[arcs]]) / total[states])
+        self.following = self.state(last[arcs], tokens[arcs])
 
     def state(self, before: np.ndarray, last: np.ndarray) -> np.ndarray:
         """The state after two tokens: that of both (from 0), or -1, from which the last one is still known."""
         return find(self.histories, before * self.size + last)
 
+    def arc(self, state: np.ndarray, token: np.ndarray) -> np.ndarray:
+        """The arc that a token takes from a state of two tokens, or -1.  Most states have a single arc."""
+        wanted, at = state * self.size + token, self.first[state]
+        several = (self.arcs[at] != wanted) & (self.first[state + 1] > at + 1)
+        at[several] = np.searchsorted(self.arcs[:-1], wanted[several])
+        return np.where(self.arcs[at] == wanted, at, -1)
+
     def walk(self, tokens: np.ndarray, begins: np.ndarray, ends: np.ndarray, before: np.ndarray, last: np.ndarray) -> np.ndarray:
         """log10 probability of each token, by walks from left to right that each carry a state.
 
         A walk takes the tokens from one of ``begins`` to one of ``ends``, after the
         tokens ``before`` and ``last``.  All walks make a step at a time.
         """
-        scores = np.zeros(len(tokens))
+        scores = np.log10(self.root[tokens])
         state = self.state(before, last)
         for step in range(int((ends - begins).max(initial=0))):
             going = begins + step < ends
             begins, ends, state, last = begins[going], ends[going], state[going], last[going]
-            token = tokens[begins + step]
-            arc = np.where(state >= 0, find(self.arcs, state * self.size + token), -1)
-            score = np.log10(self.root[token])
-            fails = (arc < 0) & (state >= 0)
-            score[fails] += self.failure[state[fails]]
-            score[arc >= 0] = self.weights[arc[arc >= 0]]
-            scores[begins + step] = score
-            state, last = self.state(last, token), token
+            token, arc = tokens[begins + step], np.full(len(begins), -1)
+            known = np.flatnonzero(state >= 0)
+            arc[known] = self.arc(state[known], token[known])
+            taken, lost = np.flatnonzero(arc >= 0), np.flatnonzero(arc < 0)
+            scores[begins[taken] + step] = self.weights[arc[taken]]
+            fails = lost[state[lost] >= 0]
+            scores[begins[fails] + step] += self.failure[state[fails]]
+            state[taken] = self.following[arc[taken]]
+            state[lost] = self.state(last[lost], token[lost])
+            last = token
         return scores
 
 
@@ -153,7 +165,9 @@ def find(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Where each wanted number is among the sorted values, or -1."""
     if not len(values):
         return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
+    order = np.argsort(wanted)  # a search is much faster for numbers in order
+    at = np.empty(len(wanted), np.int64)
+    at[order] = np.minimum(np.searchsorted(values, wanted[order]), len(values) - 1)
     return np.where(values[at] == wanted, at, -1)
 
 

@@ -106,7 +106,7 @@ def test_scores_use_all_training_documents(spark, monkeypatch, block_bytes):
 
 
 def test_arcs_of_each_state_add_up_to_one():
-    text = [random.Random(8).randrange(6) for _ in range(200)]
+    text = random.Random(8).choices(range(6), k=200)
     arcs = Counter(zip(text, text[1:], text[2:]))
     ngrams = np.array(list(arcs))
     histories = Counter()

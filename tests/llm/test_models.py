@@ -9,14 +9,15 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import blocks
 from ledgerlens.llm.fingerprints import compare_with_edits, count_near, find_near
-from ledgerlens.llm.language import identify_language
+from ledgerlens.llm.language import ContextTrees, identify_language
 from ledgerlens.llm.language_model import DISCOUNT, PRIOR, Automaton, score_texts
 from ledgerlens.llm.quality import judge_quality, keep_good
-from ledgerlens.llm.texts import read_documents
+from ledgerlens.llm.texts import chunks, read_documents
 from tests.llm.rows import PASSAGE, ROWS, documents, folded, order, words
 
 
@@ -40,6 +41,40 @@ def test_quality_counts_and_verdicts(spark):
     assert judge_quality(documents(spark, [])).count() == 0
 
 
+def test_a_document_is_kept_unless_a_rule_rejects_it(spark):
+    rows = [*ROWS, (20, "plain words of a document " * 2 + " ".join(f"w{i}" for i in range(20))), (21, " ".join(f"$ w{i}" for i in range(40))),
+            (22, " ".join(f"WORD{i}" for i in range(40))), (23, "\n".join(f"line {i // 3} of this" for i in range(30))),
+            (24, "\n".join(f"line {i} of this" for i in range(30))), (25, " ".join(f"w{i} #" if i < 4 else f"w{i}" for i in range(50)))]
+    expected = {}
+    for i, text in rows:
+        n_words, chars, symbols, repeated_lines, repeated = quality_counts(text)
+        expected.setdefault(i, []).append(
+            n_words >= 20 and 100 * repeated <= 30 * n_words and 10 * symbols <= n_words
+            and 2 * repeated_lines <= 1 + (text or "").count("\n") and 100 * len(re.findall("[A-Z]", text or "")) <= 30 * chars)
+    found = judge_quality(documents(spark, rows)).collect()
+    assert all(r.kept in expected[r.doc_id] for r in found)
+    assert {i: expected[i] for i in range(20, 26)} == {20: [True], 21: [False], 22: [False], 23: [False], 24: [True], 25: [True]}
+
+
+def test_fingerprints_are_weighted_votes_on_hashed_bits(spark):
+    def fingerprint(text):
+        votes, total = [0] * 64, 0
+        for word in words(text):
+            weight, h = min(len(word), 16) ** 2, xxhash.xxh64_intdigest(word.encode(), 42)
+            total += weight
+            votes = [v + weight * (h >> i & 1) for i, v in enumerate(votes)]
+        return sum(1 << i for i, v in enumerate(votes) if 2 * v > total)
+
+    rows = [(i, text) for i, text in ROWS if i not in (6, 7, None)]
+    texts = dict(sorted(((i, text or "") for i, text in rows), reverse=True))
+    following = dict(zip(texts, [*list(texts)[1:], next(iter(texts))]))
+    for r in compare_with_edits(documents(spark, rows)).collect():
+        text = texts[r.doc_id]
+        edit = text[:len(text) - len(text) // 3] + texts[following[r.doc_id]][:len(text) // 3]
+        assert (r.fingerprint, r.edited_fingerprint) == (f"{fingerprint(text):016x}", f"{fingerprint(edit):016x}")
+        assert r.near_edited == 1 - (fingerprint(text) ^ fingerprint(edit)).bit_count() / 64
+
+
 def test_edits_take_the_start_of_the_next_document(spark):
     rows = [(i, text) for i, text in ROWS if i not in (6, None)]
     texts = dict(sorted(((i, text or "") for i, text in rows), reverse=True))
@@ -155,3 +190,32 @@ def test_languages_of_texts_of_one_and_two_bytes(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = {r.doc_id: r.lang_pred for r in identify_language(table, F.lit(True)).collect()}
     assert found == {1: "aa", 2: "bb", 3: "bb", 4: "bb", 5: "aa", 6: "und"}
+
+
+def test_code_lengths_escape_to_shorter_contexts():
+    learned = {"aa": ["an ant and a banana", "bananas"], "bb": ["zu zig zag, zoo", "Ünï"]}
+    rows, counts = [], {}
+    for lang, texts in learned.items():
+        grams = Counter(data[k:k + 3] for text in texts for data in [text.encode()] for k in range(len(data) - 2))
+        rows += [{"lang": lang, "gram": int.from_bytes(gram), "n": n} for gram, n in grams.items()]
+        counts[lang] = [Counter(), Counter(), grams]
+        for gram, n in grams.items():
+            counts[lang][0][gram[2:]] += n
+            counts[lang][1][gram[1:]] += n
+
+    def bits(lang, data):
+        total = 0.0
+        for k in range(len(data)):
+            p = 1 / 256
+            for size in range(min(k, 2) + 1):
+                context = data[k - size:k]
+                seen = {gram[-1]: n for gram, n in counts[lang][size].items() if gram[:-1] == context}
+                n, kinds = sum(seen.values()), len(seen)
+                p = seen[data[k]] / (n + kinds) if data[k] in seen else p * (kinds / (n + kinds) if n else 1)
+            total -= math.log2(p)
+        return total
+
+    texts = ["", "a", "zo", "ban", "an ant zag", "Ünï 日本", "q" * 50]
+    (_, chunk), = chunks(pa.array(texts))
+    found = ContextTrees(rows).code_lengths(chunk)
+    assert found == pytest.approx(np.array([[bits(lang, text.encode()) for text in texts] for lang in ("aa", "bb")]), rel=1e-5)

@@ -11,7 +11,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import cleaning, customers, orders, periods, quartiles, reports, revenue
+from ledgerlens.operators import (cleaning, cohorts, customers, markets, orders, periods, quality, quartiles, reports,
+                                   revenue)
 from ledgerlens.plans import core, mart
 
 LINES = [
@@ -183,3 +184,53 @@ def test_refunds_lower_net_revenue(raw):
     net = revenue.net_revenue_monthly(core.dedup_lines(raw))
     assert _rows(net.where("refund_lines > 0"), *net.columns) == {("B", "2024-06", 0.0, 1, 5.0, -5.0, None, 1)}
     assert net.agg(F.sum("gross_revenue")).first()[0] == 830.0
+
+
+def test_headline_figures(raw):
+    lines = core.clean_lines(raw)
+    assert _rows(reports.kpi_overview(lines), "revenue", "orders", "users", "AOV") == {(830.0, 9, 6, round(830 / 9, 6))}
+    assert _rows(reports.monthly_trend(lines), "year_month", "revenue", "orders", "users", "AOV") == {
+        ("2019-12", 80.0, 1, 1, 80.0), ("2023-01", 140.0, 2, 1, 70.0), ("2024-02", 150.0, 1, 1, 150.0),
+        ("2024-03", 150.0, 1, 1, 150.0), ("2024-12", 130.0, 2, 2, 65.0), ("2025-01", 60.0, 1, 1, 60.0),
+        ("2025-03", 120.0, 1, 1, 120.0)}
+
+
+def test_growth_effects_add_up(raw):
+    effects = periods.growth_decomposition(periods.summary_yoy(core.clean_lines(raw)))
+    assert _rows(effects, *effects.columns) == {
+        ("A", 2024, round(10 / 140, 6), -0.5, round(80 / 70, 6), round(-40 / 70, 6)), ("A", 2025, 0.2, 1.0, -0.4, -0.4)}
+
+
+def test_new_and_returning_lines_to_date(raw):
+    # Customer 3 bought twice on one day: the first line is new, the second is not.
+    types = reports.growth_by_user_type(core.transactions_enriched(raw))
+    assert _rows(types, "country", "year", "user_type", "revenue", "orders", "users", "orders_per_user", "revenue_share") == {
+        ("A", 2023, "New", 40.0, 1, 1, 1.0, round(40 / 140, 6)), ("A", 2023, "Returning", 100.0, 1, 1, 1.0, round(100 / 140, 6)),
+        ("A", 2024, "Returning", 150.0, 1, 1, 1.0, 1.0), ("A", 2025, "New", 30.0, 1, 1, 1.0, round(30 / 180, 6)),
+        ("A", 2025, "Returning", 150.0, 2, 2, 1.0, round(150 / 180, 6))}
+
+
+def test_cohorts_that_come_back(raw):
+    history = mart.order_history_features(mart.mart_orders(mart.clean_lines(raw)))
+    retention = cohorts.cohort_retention(history)
+    assert _rows(retention, "cohort_month", "months_since_first_purchase", "users", "cohort_size", "retention") == {
+        ("2023-01", 0, 1, 1, 1.0), ("2023-01", 13, 1, 1, 1.0), ("2024-03", 0, 1, 1, 1.0), ("2024-03", 12, 1, 1, 1.0),
+        ("2024-12", 0, 2, 2, 1.0), ("2025-01", 0, 1, 1, 1.0)}
+
+
+def test_rows_lost_at_each_cleaning_stage(raw):
+    stages = quality.qc_stage_counts(raw)
+    assert _rows(stages, "stage_order", "stage", "rows_in", "rows_removed", "rows_out") == {
+        (1, "dedup", 17, 1, 16), (2, "valid_date", 16, 2, 14), (3, "positive_amount", 14, 2, 12), (4, "outlier", 12, 1, 11)}
+
+
+def test_saved_views_select_their_lines(spark, raw):
+    day = dt.date
+    views = spark.createDataFrame(
+        [(1, None, None, None, None), (2, [" A "], ["card"], day(2024, 1, 1), None), (3, [], None, None, None), (4, ["a"], None, None, None),
+         (5, ["B", None], None, None, day(2024, 12, 9)), (6, None, None, day(2025, 1, 1), day(2024, 1, 1))],
+        "view_id long, countries array<string>, payment_methods array<string>, date_from date, date_to date")
+    found = markets.filtered_kpis(core.clean_lines(raw), views)
+    assert _rows(found, "view_id", "lines", "revenue", "orders", "users", "AOV") == {
+        (1, 11, 830.0, 9, 6, round(830 / 9, 6)), (2, 4, 210.0, 2, 2, 105.0), (5, 2, 150.0, 2, 2, 75.0),
+        *((i, 0, 0.0, 0, 0, None) for i in (3, 4, 6))}

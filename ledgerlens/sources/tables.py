@@ -36,11 +36,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def scan_transactions(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def scan_transactions(spark: SparkSession, source: str, fmt: str = "parquet", multi_line: bool = True) -> DataFrame:
     """Raw purchase lines from a table name, a Parquet path or a CSV folder.
 
     CSV is read with a header and an all-text schema so that no value is
-    altered before the cleaning rules see it.
+    altered before the cleaning rules see it.  Where no quoted text spans lines, pass
+    ``multi_line=False``: several tasks can then read a file, however large.
     """
     if fmt == "table":
         return spark.table(source)
@@ -48,7 +49,7 @@ def scan_transactions(spark: SparkSession, source: str, fmt: str = "parquet") ->
         text_schema = T.StructType(
             [T.StructField(c, T.StringType(), True) for c in BUSINESS_COLUMNS])
         return (spark.read.schema(text_schema)
-                .options(**CSV_OPTIONS).csv(source))
+                .options(**CSV_OPTIONS | {"multiLine": multi_line}).csv(source))
     return spark.read.parquet(source)
 
 

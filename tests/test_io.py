@@ -84,3 +84,16 @@ def test_summary_is_stored_again_on_each_run(spark, odd_dir):
     second = jobs.summary_country_month(spark, odd_dir)
     assert normalized(second.collect()) == rows
     assert not files & set(spark.table("summary_country_month").inputFiles())
+
+
+def test_files_without_line_breaks_in_text_are_read_in_parts(spark, tmp_path):
+    lines = "".join(f'{i},7,"a, b",2024-01-01,,"say ""hi"""\n' for i in range(2000))
+    (tmp_path / "lines.csv").write_text("transaction_id,user_id,country,transaction_date,amount,payment_method\n" + lines, encoding="utf-8")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        whole, parts = (scan_transactions(spark, str(tmp_path), "csv", multi_line) for multi_line in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 < parts.rdd.getNumPartitions()
+        assert normalized(parts.collect()) == normalized(whole.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

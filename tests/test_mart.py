@@ -10,6 +10,7 @@ import datetime as dt
 
 import pytest
 
+from ledgerlens import jobs
 from ledgerlens.plans import mart
 from tests.test_incremental import ROWS, SCHEMA
 
@@ -33,3 +34,14 @@ def test_mart_columns_worked_by_hand(spark):
     for order, expected in (("1", FIRST_ORDER), ("2", SECOND_ORDER)):
         row = next(r for r in rows if r.transaction_id == order and r.user_id == expected["user_id"])
         assert {name: row[name] for name in expected} == expected
+
+
+def test_lines_are_not_shuffled_by_country(spark, odd_dir):
+    """Countries are few, so ranks are joined by broadcast, also if only small tables may be."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    try:
+        plan = jobs.transactions_mart(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin [country" in plan and "hashpartitioning(country" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -1,8 +1,9 @@
 """Exact distinct counts for groups that overlap, such as saved filters or levels of a roll-up.
 
 Counting each group by itself would copy a row for every group it is in.  Here
-each key collects the groups of its rows instead.  As many keys are in the same
-groups, they are counted by that set, and only the few sets are taken apart.
+rows carry a tag instead, which stands for all the groups they are in, and each
+key collects the tags of its rows.  As many keys have the same tags, they are
+counted by those, and only the few combinations are taken apart.
 """
 
 from __future__ import annotations
@@ -13,20 +14,24 @@ from pyspark.sql import functions as F
 from ..session import stage
 
 
-def _merged(groups: str) -> Column:
-    return F.array_sort(F.array_distinct(F.flatten(F.collect_set(groups)))).alias(groups)
+def tag_of(groups: str) -> Column:
+    """The tag of a list of groups."""
+    return F.xxhash64(groups).alias("tag")
 
 
-def keys_with_groups(rows: DataFrame, keys: list[str], groups: str) -> DataFrame:
-    """Each combination of the keys once, with all groups that its rows are in.
+def keys_with_tags(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Each combination of the keys once, with the tags of its rows; staged, as each key is then counted by itself."""
+    return stage(rows.groupBy(*keys).agg(F.collect_set("tag").alias("tags")))
 
-    ``groups`` is an array column.  The result is staged, as each key is then
-    counted by itself.
-    """
-    return stage(rows.groupBy(*keys).agg(_merged(groups)))
 
+def count_by_group(keyed: DataFrame, key: str, groups: DataFrame, name: str) -> DataFrame:
+    """(group, name): how many values of a key are in each group; NULL is no value.
 
-def count_by_groups(keyed: DataFrame, key: str, groups: str, name: str) -> DataFrame:
-    """(groups, name): how many values of a key are in exactly these groups; NULL is no value."""
-    return (keyed.where(F.col(key).isNotNull()).groupBy(key).agg(_merged(groups))
-            .groupBy(groups).agg(F.count(F.lit(1)).alias(name)))
+    ``groups`` has the list of groups that each tag stands for.
+    """
+    combinations = (keyed.where(F.col(key).isNotNull()).groupBy(key)
+                    .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("tags")))).alias("tags"))
+                    .groupBy("tags").agg(F.count(F.lit(1)).alias(name)))
+    return (combinations.select("tags", name, F.explode("tags").alias("tag")).join(groups, "tag")
+            .select("tags", name, F.explode("groups").alias("group")).distinct()
+            .groupBy("group").agg(F.sum(name).alias(name)))

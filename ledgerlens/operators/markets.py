@@ -17,7 +17,7 @@ from ..functions.ratios import ratio
 from ..functions.text import market_key
 from ..session import stage, store
 from . import periods
-from .distinct import count_by_groups, keys_with_groups
+from .distinct import count_by_group, keys_with_tags, tag_of
 from .quartiles import IQR_K
 
 UNMAPPED = "Unmapped"
@@ -101,13 +101,11 @@ def region_country_rollup(lines: DataFrame, markets: DataFrame) -> DataFrame:
         return F.transform("places", lambda p: F.struct(p["year"].alias("year"), F.lit(name).alias("level"), *[
             (p[place] if column in kept else F.lit(None).cast("string")).alias(column) for column, place in columns.items()]))
 
-    def by_level(totals: DataFrame, name: str) -> DataFrame:
-        levels = F.concat(level("country", "region", "country"), level("region", "region"), level("all"))
-        return totals.select(F.explode(F.array_distinct(levels)).alias("group"), name).groupBy("group").agg(F.sum(name).alias(name))
-
-    keyed = keys_with_groups(placed, ["transaction_id", "user_id"], "places")
-    revenue = by_level(placed.groupBy("places").agg(F.sum("amount").alias("revenue")), "revenue")
-    orders, users = (by_level(count_by_groups(keyed, key, "places", name), name)
+    levels = F.concat(level("country", "region", "country"), level("region", "region"), level("all"))
+    totals = stage(placed.groupBy("places").agg(F.sum("amount").alias("revenue")).select(tag_of("places"), levels.alias("groups"), "revenue"))
+    revenue = totals.select(F.explode("groups").alias("group"), "revenue").groupBy("group").agg(F.sum("revenue").alias("revenue"))
+    keyed = keys_with_tags(placed.withColumn("tag", tag_of("places")), ["transaction_id", "user_id"])
+    orders, users = (count_by_group(keyed, key, totals.select("tag", "groups"), name)
                      for key, name in (("transaction_id", "orders"), ("user_id", "users")))
     return (revenue.join(orders, "group", "left").join(users, "group", "left").fillna(0, ["orders", "users"])
             .select("group.level", "group.region", "group.country", "group.year", F.col("revenue").cast("double").alias("revenue"),
@@ -172,16 +170,16 @@ def filtered_kpis(lines: DataFrame, views: DataFrame) -> DataFrame:
         lines.groupBy(*cell).agg(F.count(F.lit(1)).alias("_lines"), F.sum("amount").alias("_rev"))
         .withColumn("_saved", saved)
         .select(*cell, "_lines", "_rev", F.transform(F.filter("_saved", _selects), lambda v: v["view_id"]).alias("_views"))
-        .where(F.size("_views") > 0), "view-cells")
+        .where(F.size("_views") > 0).withColumn("tag", tag_of("_views")), "view-cells")
     sums = (cells.select(F.explode("_views").alias("view_id"), "_lines", "_rev")
             .groupBy("view_id").agg(F.sum("_lines").alias("_lines"), F.sum("_rev").alias("_rev")))
-    marked = lines.join(cells.select(*[F.col(c).alias(f"_{c}") for c in cell], "_views"),
+    marked = lines.join(cells.select(*[F.col(c).alias(f"_{c}") for c in cell], "tag"),
                         [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in cell])
-    keyed = keys_with_groups(marked, ["transaction_id", "user_id"], "_views")
+    keyed = keys_with_tags(marked, ["transaction_id", "user_id"])
+    groups = cells.select("tag", F.col("_views").alias("groups")).distinct()
 
     def distinct_per_view(key: str, name: str) -> DataFrame:
-        return (count_by_groups(keyed, key, "_views", "_n").select(F.explode("_views").alias("view_id"), "_n")
-                .groupBy("view_id").agg(F.sum("_n").alias(name)))
+        return count_by_group(keyed, key, groups, name).withColumnRenamed("group", "view_id")
 
     j = (views.select("view_id").join(sums, "view_id", "left")
          .join(distinct_per_view("transaction_id", "_orders"), "view_id", "left")

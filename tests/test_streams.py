@@ -117,3 +117,10 @@ def test_a_file_and_a_folder_of_parts_give_the_same(spark, job, tmp_path):
     os.replace(f"{tmp_path}/file/d0.parquet", f"{tmp_path}/file/purchase_lines.parquet")
     found = [normalized(job(spark, f"{tmp_path}/{layout}").collect()) for layout in ("file", "folder")]
     assert found[0] == found[1] and found[0]
+
+
+@pytest.mark.parametrize("job", [ls.country_month_kpis], ids=lambda j: j.__name__)
+def test_landed_lines_are_not_held_in_state_stores(spark, inbox, job, tmp_path):
+    _write(spark, inbox, 0, DELIVERIES[0])
+    assert job(ls.read_lines_stream(spark, f"{inbox}/*.parquet"), str(tmp_path)).count() > 0
+    assert os.path.isdir(f"{tmp_path}/checkpoint/offsets") and not os.path.exists(f"{tmp_path}/checkpoint/state")

@@ -119,7 +119,7 @@ def test_a_file_and_a_folder_of_parts_give_the_same(spark, job, tmp_path):
     assert found[0] == found[1] and found[0]
 
 
-@pytest.mark.parametrize("job", [ls.country_month_kpis, ls.first_sightings], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [ls.country_month_kpis, ls.first_sightings, ls.user_activity], ids=lambda j: j.__name__)
 def test_landed_lines_are_not_held_in_state_stores(spark, inbox, job, tmp_path):
     _write(spark, inbox, 0, DELIVERIES[0])
     assert job(ls.read_lines_stream(spark, f"{inbox}/*.parquet"), str(tmp_path)).count() > 0

@@ -234,3 +234,14 @@ def test_saved_views_select_their_lines(spark, raw):
     assert _rows(found, "view_id", "lines", "revenue", "orders", "users", "AOV") == {
         (1, 11, 830.0, 9, 6, round(830 / 9, 6)), (2, 4, 210.0, 2, 2, 105.0), (5, 2, 150.0, 2, 2, 75.0),
         *((i, 0, 0.0, 0, 0, None) for i in (3, 4, 6))}
+
+
+def test_lines_that_landed_once_are_not_grouped_with_their_files(spark):
+    """Made-up lines: one lands three times from two files, one without a country twice from the same, and others once."""
+    columns = "transaction_id string, user_id string, country string, transaction_date string, amount string, payment_method string"
+    lines = [(str(i), "7", "A", "2024-01-01", "5", "card", "f1") for i in range(20)]
+    lines += [("3", "7", "A", "2024-01-01", "5", "card", "f2")] * 2 + [("9", "7", None, "2024-01-01", "5", "card", "f1")] * 2
+    raw = spark.createDataFrame(lines, columns + ", source_file string").selectExpr("*", "timestamp_ntz'2024-01-02 00:00:00' AS ingested_at")
+    report = quality.duplicate_line_report(raw)
+    assert sorted((r.transaction_id, r.country or "", r.copies, r.files) for r in report.collect()) == [("3", "A", 3, 2), ("9", "", 2, 1)]
+    assert "LeftSemi" in report._jdf.queryExecution().optimizedPlan().toString()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import stage
+from ..session import store
 
 
 def tag_of(groups: str) -> Column:
@@ -20,8 +20,8 @@ def tag_of(groups: str) -> Column:
 
 
 def keys_with_tags(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Each combination of the keys once, with the tags of its rows; staged, as each key is then counted by itself."""
-    return stage(rows.groupBy(*keys).agg(F.collect_set("tag").alias("tags")))
+    """Each combination of the keys once, with the tags of its rows; stored, as each key is then counted by itself."""
+    return store(rows.groupBy(*keys).agg(F.collect_set("tag").alias("tags")), "tagged-keys")
 
 
 def count_by_group(keyed: DataFrame, key: str, groups: DataFrame, name: str) -> DataFrame:

@@ -24,7 +24,7 @@ def net_revenue_monthly(deduplicated: DataFrame) -> DataFrame:
     order before they meet the orders that purchases have, so that the many
     refunds without an order id are one row each month.
     """
-    dated = stage(cleaning.filter_valid_dates(deduplicated))
+    dated = store(cleaning.filter_valid_dates(deduplicated), "dated-lines")
     valid = cleaning.filter_positive_amounts(dated)
     limits = quartiles.quartiles_lower(valid)
     purchases = quartiles.iqr_filter_two_sided(valid, limits)

@@ -3,10 +3,14 @@
 import datetime as dt
 import os
 import tempfile
+import time
 
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens import jobs
+from ledgerlens.session import store
 from ledgerlens.sources import landing
 from ledgerlens.sources.sinks import export_csv, materialize_table, read_export
 from ledgerlens.sources.tables import scan_transactions
@@ -97,3 +101,18 @@ def test_files_without_line_breaks_in_text_are_read_in_parts(spark, tmp_path):
         assert normalized(parts.collect()) == normalized(whole.collect())
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+@pytest.mark.parametrize("write", [store, materialize_table], ids=lambda f: f.__name__)
+def test_a_written_table_leaves_no_shuffle_files(spark, write):
+    def shuffles() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "shuffle_" in name}
+
+    before = shuffles()
+    counts = write(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts_by_remainder")
+    deadline = time.monotonic() + 10
+    while shuffles() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffles() - before
+    assert counts.count() == 7

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import jobs
 from ledgerlens.streaming import landing_streams as ls
+from ledgerlens.streaming.batch_store import BatchStore
 from tests.frames import normalized
 
 SCHEMA = ("transaction_id string, user_id string, country string, transaction_date string, "
@@ -87,6 +88,14 @@ def test_first_sightings_keep_first_landing(spark, inbox):
         .select(*[c for c in out.columns if not c.startswith("first_")]).distinct().count()
 
 
+def test_first_sightings_sort_lines_once_after_the_shuffle(spark, tmp_path):
+    new = ls._new_sightings(_all_rows(spark), BatchStore(str(tmp_path), ls.SIGHTING_SCHEMA), 0)
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    after, before = plan.split("Exchange hashpartitioning(")
+    assert after.count("Sort [") == 1 and "Aggregate" in after
+    assert "Sort" not in before and "Aggregate" not in before
+
+
 def test_late_line_is_not_counted(spark, inbox):
     for i, rows in enumerate(DELIVERIES):
         _write(spark, inbox, i, rows)

@@ -116,3 +116,23 @@ def test_a_written_table_leaves_no_shuffle_files(spark, write):
         time.sleep(0.1)
     assert not shuffles() - before
     assert counts.count() == 7
+
+
+def test_landing_shares_lookups_and_keeps_text_of_long_files(spark, tmp_path):
+    """Many small files are looked up by a few tasks; odd text is kept wherever the parser's buffer ends."""
+    for n in range(300):
+        _write(tmp_path, f"inbox/small/{n}.csv", f'"{n}","1","A","2024-01-01","1.00","card","2024-01-01 00:00:00"\n')
+    # Made-up values that need quoting, moved along by one character from line to line.
+    odd = ['say "hi", ok', "two\nlines", "", None, " padded ", "back\\slash", '"', ","]
+    rows = [(str(i), "x" * (i % 97), odd[i % 8], odd[i // 8 % 8]) for i in range(20_000)]
+    quoted = [["" if v is None else '"' + v.replace('"', '""') + '"' for v in row] for row in rows]
+    _write(tmp_path, "inbox/long.csv", "".join(f'{",".join(q)},"1.00","card","2024-01-01 00:00:00"\n' for q in quoted))
+    spark.sparkContext.parallelize([0], 1).count()
+    tracker = spark.sparkContext.statusTracker()
+    stage = max(tracker.getJobInfo(max(tracker.getJobIdsForGroup(None))).stageIds) + 1
+    landed = landing.land_raw_lines(spark, str(tmp_path / "inbox"), str(tmp_path / "table"), str(tmp_path / "ckpt"))
+    stages = [info for info in map(tracker.getStageInfo, range(stage, stage + 20)) if info]
+    assert 0 < max(info.numTasks for info in stages) < 100
+    assert landed.count() == 20_300
+    back = landed.where("source_file = 'long.csv'").select("transaction_id", "user_id", "country", "transaction_date").collect()
+    assert sorted(tuple(r) for r in back) == sorted(rows, key=lambda r: r[0])
